@@ -1,0 +1,22 @@
+"""Broadcast a join side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a small lookup (a business key and a bigint) that are safe to
+# ship to every executor: a few tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The count runs on the (already small, usually just written) side.  Past
+    the bound the join stays a shuffle join, which adaptive execution can
+    still split for skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
