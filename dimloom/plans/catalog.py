@@ -169,3 +169,39 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_for(spark, folder, "full_rebuild", seeded=False)
     return wh_jobs.full_rebuild(wh, tables.source(spark, folder))
+
+
+# Landed CSV files ---------------------------------------------------------
+
+
+def source_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse_for(spark, folder, "source_load", seeded=False)
+    accepted, _ = wh_jobs.source_load(wh, tables.csv_lines(spark, folder))
+    return accepted
+
+
+def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from dimloom.sources.csv_lines import parse_landed_lines
+
+    return parse_landed_lines(tables.csv_lines(spark, folder)).rejected
+
+
+def csv_header_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    from dimloom.sources.csv_lines import header_layouts
+
+    return header_layouts(tables.csv_lines(spark, folder))
+
+
+def csv_file_retries(spark: SparkSession, folder: str) -> DataFrame:
+    from dimloom.sources.csv_lines import file_retries
+
+    return file_retries(tables.csv_lines(spark, folder))
+
+
+def landing_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landed CSV files into the source, then refresh the star."""
+    wh = warehouse_for(spark, folder, "landing_to_star")
+    wh_jobs.source_load(wh, tables.csv_lines(spark, folder))
+    source = wh_jobs.read_source(wh, tables.table_path(folder, tables.SOURCE))
+    wh_jobs.incremental_refresh(wh, source)
+    return wh_jobs.fact_table(wh)

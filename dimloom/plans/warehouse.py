@@ -198,3 +198,50 @@ def refresh_result_frame(spark: SparkSession, result: RefreshResult) -> DataFram
 
 def fact_table(wh: Warehouse) -> DataFrame:
     return wh.tables.read(FACT_TABLE).select(*FACT_COLUMNS)
+
+
+# Source table appends -------------------------------------------------------
+
+SOURCE_TABLE = "source_car_data"
+QUARANTINE = "quarantine"
+
+
+def _next_folder(wh: Warehouse, parent: str, prefix: str) -> str:
+    taken = [d for d in wh.tables.files.list_dirs(f"{wh.root}/{parent}") if d.startswith(prefix)]
+    return f"{wh.root}/{parent}/{prefix}{len(taken) + 1:08d}"
+
+
+def read_source(wh: Warehouse, seed: str | None = None) -> DataFrame:
+    """The source table: an optional seed folder plus every committed append."""
+    parent = f"{wh.root}/{SOURCE_TABLE}"
+    parts = [
+        f"{parent}/{d}"
+        for d in wh.tables.files.list_dirs(parent)
+        if wh.tables.files.exists(f"{parent}/{d}/_SUCCESS")
+    ]
+    paths = ([seed] if seed else []) + parts
+    if not paths:
+        raise ValueError("the source table has no data yet")
+    return wh.spark.read.parquet(*paths)
+
+
+def source_load(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse landed CSV lines; quarantine rejects, append accepted rows.
+
+    Appends are not deduplicated: a file landed twice is loaded twice.
+    Returns the accepted rows (with file name and line number) and the
+    rejected lines, both read back from storage.
+    """
+    from dimloom.functions.sales import SOURCE_COLUMNS
+    from dimloom.sources.csv_lines import parse_landed_lines
+
+    parsed = parse_landed_lines(lines)
+    quarantine = _next_folder(wh, QUARANTINE, "load-")
+    parsed.rejected.write.parquet(quarantine)
+    # Accepted rows are written once, with their file positions, and the
+    # source append is a projection of that copy.
+    accepted_folder = _next_folder(wh, "accepted", "load-")
+    parsed.accepted.write.parquet(accepted_folder)
+    accepted = wh.spark.read.parquet(accepted_folder)
+    accepted.select(*SOURCE_COLUMNS, "loaded_at").write.parquet(_next_folder(wh, SOURCE_TABLE, "append-"))
+    return accepted, wh.spark.read.parquet(quarantine)
