@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimloom.plans import reports
+from dimloom.plans import quality, reports
 from dimloom.plans import warehouse as wh_jobs
 from dimloom.plans.warehouse import Warehouse
 from dimloom.session import new_run_folder
@@ -205,3 +205,130 @@ def landing_to_star(spark: SparkSession, folder: str) -> DataFrame:
     source = wh_jobs.read_source(wh, tables.table_path(folder, tables.SOURCE))
     wh_jobs.incremental_refresh(wh, source)
     return wh_jobs.fact_table(wh)
+
+
+# Data quality -------------------------------------------------------------
+
+
+def _stores(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        gold: tables.read_table(spark, folder, stored)
+        for stored, gold in tables.STORED_GOLD.items()
+        if gold.startswith("dim_")
+    }
+
+
+def source_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_quality_summary(tables.source(spark, folder))
+
+
+def duplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_source_rows(tables.source(spark, folder))
+
+
+def source_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated source as a new table and read it back."""
+    out = new_run_folder(spark, "source_dedup") + "/source_car_data"
+    quality.source_dedup(tables.source(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def member_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.member_name_conflicts(tables.source(spark, folder))
+
+
+def date_id_day_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_id_day_conflicts(tables.source(spark, folder))
+
+
+def model_id_without_hyphen(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.model_id_without_hyphen(tables.source(spark, folder))
+
+
+def null_business_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_business_keys(tables.source(spark, folder))
+
+
+def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_loaded_rows(tables.source(spark, folder))
+
+
+def dim_store_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    from dimloom.operators.dimensions import SALES_DIMENSIONS
+
+    stored = {gold: stored for stored, gold in tables.STORED_GOLD.items()}
+    return quality.dim_store_integrity(
+        [(d, stored[d.table], tables.read_table(spark, folder, stored[d.table])) for d in SALES_DIMENSIONS]
+    )
+
+
+def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fact_orphan_keys(tables.read_table(spark, folder, tables.FACT), _stores(spark, folder))
+
+
+def name_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.name_variant_groups(tables.source(spark, folder))
+
+
+def replay_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.replay_missed_rows(tables.source(spark, folder))
+
+
+def inactive_stored_branches(spark: SparkSession, folder: str) -> DataFrame:
+    from dimloom.operators.incremental import read_mark
+
+    mark = read_mark(tables.read_table(spark, folder, tables.MARK))
+    return quality.inactive_stored_branches(
+        tables.read_table(spark, folder, tables.DIM_BRANCH), tables.source(spark, folder), mark
+    )
+
+
+# The stored star ----------------------------------------------------------
+
+
+def star_revenue_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.star_revenue_by_branch(
+        tables.read_table(spark, folder, tables.FACT), tables.read_table(spark, folder, tables.DIM_BRANCH)
+    )
+
+
+def star_denormalized(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.star_denormalized(tables.read_table(spark, folder, tables.FACT), _stores(spark, folder))
+
+
+def dim_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the branch dimension and return the change log written beside it."""
+    from dimloom.operators.dimensions import DIM_BRANCH, change_log, load_dimension
+    from dimloom.operators.incremental import extract
+    from dimloom.sources.store import tag_for
+
+    wh = warehouse_for(spark, folder, "dim_change_log")
+    batch = extract(tables.source(spark, folder), wh.mark())
+    load = load_dimension(DIM_BRANCH, wh.table(DIM_BRANCH.table), batch.rows)
+    tag = tag_for(batch.lo)
+    wh.tables.write(DIM_BRANCH.table, load.merged, tag)
+    return wh.tables.write(f"{DIM_BRANCH.table}_changes", change_log(DIM_BRANCH, load), tag)
+
+
+def fact_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse_for(spark, folder, "fact_source_reconciliation")
+    lo = wh.mark()
+    result = wh_jobs.incremental_refresh(wh, tables.source(spark, folder))
+    return wh_jobs.reconcile_batch(wh, tables.source(spark, folder), lo, result.hi)
+
+
+def refresh_replay_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse_for(spark, folder, "refresh_replay_by_load_day")
+    return wh_jobs.replay_by_load_day(wh, tables.source(spark, folder))
+
+
+def refresh_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a refresh right after its fact write, then run it again."""
+    wh = warehouse_for(spark, folder, "refresh_rerun_after_stop")
+    source = tables.source(spark, folder)
+    try:
+        wh_jobs.incremental_refresh(wh, source, on_write=wh_jobs.stop_after(wh_jobs.FACT_TABLE))
+    except wh_jobs.StoppedRun:
+        pass
+    wh_jobs.incremental_refresh(wh, source)
+    return wh_jobs.fact_table(wh)

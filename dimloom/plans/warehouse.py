@@ -245,3 +245,119 @@ def source_load(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = wh.spark.read.parquet(accepted_folder)
     accepted.select(*SOURCE_COLUMNS, "loaded_at").write.parquet(_next_folder(wh, SOURCE_TABLE, "append-"))
     return accepted, wh.spark.read.parquet(quarantine)
+
+
+# Stops, reconciliation and replays ------------------------------------------
+
+
+class StoppedRun(RuntimeError):
+    """Raised by a write hook to stop a run right after one of its writes."""
+
+
+def stop_after(step: str) -> WriteHook:
+    """A write hook that stops the run once ``step`` has been written."""
+
+    def hook(done: str) -> None:
+        if done == step:
+            raise StoppedRun(f"stopped after writing {step}")
+
+    return hook
+
+
+def reconcile_batch(wh: Warehouse, source: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
+    """Per batch cursor: source rows and revenue next to the fact's.
+
+    Fact rows are matched to a cursor through the loaded date dimension.
+    """
+    from dimloom.operators.dimensions import DIM_DATE, key_lookup
+    from dimloom.operators.incremental import cursor_range
+    from dimloom.operators.joins import sized_broadcast
+
+    batch = cursor_range(source, lo, hi).where(F.col("Date_ID").isNotNull())
+    per_day = batch.groupBy("Date_ID").agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.coalesce(F.sum("Revenue"), F.lit(0)).cast("long").alias("source_revenue"),
+    )
+    dates = key_lookup(DIM_DATE, wh.table(DIM_DATE.table))
+    fact = (
+        wh.table(FACT_TABLE)
+        .groupBy("dim_date_key")
+        .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("Revenue").alias("fact_revenue"))
+        .join(sized_broadcast(dates), "dim_date_key")
+    )
+    return per_day.join(fact, "Date_ID", "left").select(
+        "Date_ID",
+        "source_rows",
+        "source_revenue",
+        F.coalesce(F.col("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"),
+        F.coalesce(F.col("fact_revenue"), F.lit(0)).cast("long").alias("fact_revenue"),
+    )
+
+
+def replay_plan(source: DataFrame, start_mark: str | None) -> DataFrame:
+    """Per load day: the bounds of its run, rows it loads and rows it skips.
+
+    A load day is the calendar date of ``loaded_at``.  Each day's run loads
+    its rows with ``lo < Date_ID <= hi``; rows of later days always lie
+    above the earlier days' ``hi``, so every row is only ever considered on
+    its own load day.
+    """
+    from dimloom.operators.joins import sized_broadcast
+    from dimloom.plans.quality import load_day, marks_by_load_day
+
+    marks = marks_by_load_day(source, start_mark)
+    counted = (
+        source.withColumn("load_day", load_day(F.col("loaded_at")))
+        .join(sized_broadcast(marks), "load_day")
+        .groupBy("load_day")
+        .agg(
+            F.first("lo").alias("lo"),
+            F.first("hi").alias("hi"),
+            F.count(
+                F.when(F.col("Date_ID").isNotNull() & (F.col("lo").isNull() | (F.col("Date_ID") > F.col("lo"))), True)
+            ).alias("batch_rows"),
+            F.count(F.when(F.col("Date_ID") <= F.col("lo"), True)).alias("late_rows"),
+        )
+    )
+    return counted.select("load_day", "lo", "hi", "batch_rows", "late_rows")
+
+
+def replay_by_load_day(wh: Warehouse, source: DataFrame, day_by_day: bool = False) -> DataFrame:
+    """Replay the source in arrival order, one refresh per load day.
+
+    Each day's batch covers cursors above every earlier day's, so the day
+    batches are disjoint in their date keys: a later run can only replace
+    fact rows of its own batch, and a member's final attributes come from
+    its greatest cursor over all loaded rows.  Merging the union of the
+    day batches in one refresh therefore leaves the same dimensions (up to
+    the values of new keys), fact and mark as running the days one by one,
+    at the cost of one job instead of one per day.  ``day_by_day=True``
+    runs the days one after another instead.
+
+    Returns one row per load day with its bounds and row counts.
+    """
+    from dimloom.operators.joins import sized_broadcast
+    from dimloom.plans.quality import load_day
+
+    plan = replay_plan(source, wh.mark())
+    days = plan.orderBy("load_day").collect() if day_by_day else None
+    if day_by_day:
+        for day in days:
+            seen = source.where(load_day(F.col("loaded_at")) <= F.lit(day["load_day"]))
+            incremental_refresh(wh, seen)
+        return plan
+    rows = plan.agg(F.max("hi").alias("hi"), F.sum("batch_rows").alias("n")).first()
+    if rows["n"]:
+        lo = wh.mark()
+        with_marks = source.withColumn("load_day", load_day(F.col("loaded_at"))).join(
+            sized_broadcast(plan.select("load_day", F.col("lo").alias("_day_lo"))), "load_day"
+        )
+        loaded = with_marks.where(
+            F.col("Date_ID").isNotNull() & (F.col("_day_lo").isNull() | (F.col("Date_ID") > F.col("_day_lo")))
+        ).select(*source.columns)
+        tag = tag_for(lo)
+        bronze = land(wh, Batch(lo, rows["hi"], loaded))
+        silver = write_silver(wh, bronze)
+        load_star(wh, silver, tag)
+        store_mark(wh, rows["hi"], tag)
+    return plan
