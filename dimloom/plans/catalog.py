@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimloom.plans import quality, reports
+from dimloom.plans import estimates, quality, reports
 from dimloom.plans import warehouse as wh_jobs
 from dimloom.plans.warehouse import Warehouse
 from dimloom.session import new_run_folder
@@ -332,3 +332,30 @@ def refresh_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         pass
     wh_jobs.incremental_refresh(wh, source)
     return wh_jobs.fact_table(wh)
+
+
+# Estimates, forecasts and outliers ----------------------------------------
+
+
+def approx_dealers_per_branch(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_dealers_per_branch(tables.source(spark, folder))
+
+
+def approx_revenue_per_unit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_revenue_per_unit_quantiles(tables.source(spark, folder))
+
+
+def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_models(tables.source(spark, folder))
+
+
+def sampled_revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_revenue_by_year(tables.source(spark, folder))
+
+
+def revenue_outlier_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.revenue_outlier_sales(tables.source(spark, folder))
+
+
+def branch_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.branch_units_forecast(tables.source(spark, folder))
