@@ -213,7 +213,12 @@ def _next_folder(wh: Warehouse, parent: str, prefix: str) -> str:
 
 def read_source(wh: Warehouse, seed: str | None = None) -> DataFrame:
     """The source table: an optional seed folder plus every committed append."""
-    parent = f"{wh.root}/{SOURCE_TABLE}"
+    return read_parts(wh, SOURCE_TABLE, seed)
+
+
+def read_parts(wh: Warehouse, table: str, seed: str | None = None) -> DataFrame:
+    """A table kept as committed part folders, plus an optional seed path."""
+    parent = f"{wh.root}/{table}"
     parts = [
         f"{parent}/{d}"
         for d in wh.tables.files.list_dirs(parent)
@@ -221,7 +226,7 @@ def read_source(wh: Warehouse, seed: str | None = None) -> DataFrame:
     ]
     paths = ([seed] if seed else []) + parts
     if not paths:
-        raise ValueError("the source table has no data yet")
+        raise ValueError(f"{table} has no data yet")
     return wh.spark.read.parquet(*paths)
 
 
