@@ -238,13 +238,14 @@ def source_load(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected lines, both read back from storage.
     """
     from dimloom.functions.sales import SOURCE_COLUMNS
-    from dimloom.sources.csv_lines import parse_landed_lines
+    from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
 
-    parsed = parse_landed_lines(lines)
+    # Parse once into a staged copy; both halves are read from it.
+    staged = _next_folder(wh, "parsed", "load-")
+    parse_landed_lines(lines).checked.write.parquet(staged)
+    parsed = ParsedLines(wh.spark.read.parquet(staged))
     quarantine = _next_folder(wh, QUARANTINE, "load-")
     parsed.rejected.write.parquet(quarantine)
-    # Accepted rows are written once, with their file positions, and the
-    # source append is a projection of that copy.
     accepted_folder = _next_folder(wh, "accepted", "load-")
     parsed.accepted.write.parquet(accepted_folder)
     accepted = wh.spark.read.parquet(accepted_folder)

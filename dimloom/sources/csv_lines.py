@@ -42,10 +42,9 @@ STANDARD_HEADER = (
 
 # One field, preceded by its separating comma: a quoted field that ends at a
 # field boundary, or any run of non-comma characters.
-_FIELD = r',("(?:[^"\\]|\\.)*"(?=,|\z)|[^,]*)'
-_QUOTED = r'^"(.*)"\z'
+_FIELD = r'(?s),("(?:[^"\\]|\\.)*"(?=,|\z)|[^,]*)'
 _ESCAPE = r'\\(["\\])'
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_NUMBER_WHOLE = r"^([+-]?[0-9]+)(?:\.[0-9]+)?\z"
 _DATE_ID = r"^DT[0-9]{5}\z"
 
 REJECT_REASONS = ("field_count", "bad_number", "bad_date_id")
@@ -57,16 +56,23 @@ def drop_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def split_fields(text: Column) -> Column:
-    """Array of unquoted field values; empty fields become NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
+def raw_fields(text: Column) -> Column:
+    """Array of the line's fields as written, quotes and escapes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
+
 
-    def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, _QUOTED, 1), _ESCAPE, "$1")
-        value = F.when(f.rlike(_QUOTED), inner).otherwise(f)
-        return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+def unquote(field: Column) -> Column:
+    """A raw field's value: quotes and escapes removed, empty as NULL."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    unescaped = F.when(inner.contains("\\"), F.regexp_replace(inner, _ESCAPE, "$1")).otherwise(inner)
+    value = F.when(quoted, unescaped).otherwise(field)
+    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
-    return F.transform(raw, unquote)
+
+def split_fields(text: Column) -> Column:
+    """Array of unquoted field values; empty fields become NULL."""
+    return F.transform(raw_fields(text), unquote)
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:
@@ -80,34 +86,71 @@ def _cleaned(lines: DataFrame) -> DataFrame:
 
 
 def _number(text: Column, type_name: str) -> tuple[Column, Column]:
-    """(value, is_bad) for a numeric field's text."""
-    t = F.trim(text)
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    value = F.when(t.rlike(_NUMBER), whole.try_cast(type_name))
-    bad = text.isNotNull() & (~t.rlike(_NUMBER) | value.isNull())
-    return value, bad
+    """(value, is_bad) for a numeric field's text.
+
+    One regular expression both checks the syntax and captures the whole
+    part, so the value is NULL exactly when the text is not a number (or
+    does not fit the type).
+    """
+    whole = F.regexp_extract(F.trim(text), _NUMBER_WHOLE, 1)
+    value = whole.try_cast(type_name)
+    return value, text.isNotNull() & value.isNull()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan gave fewer
+    partitions than that (a few large files); a large input already has
+    enough partitions and is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    accepted: DataFrame
-    rejected: DataFrame
+    checked: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.checked.where(F.col("reason").isNull()).select(
+            "file_name",
+            "line_no",
+            *[f.name for f in SOURCE_SCHEMA.fields],
+            F.col("landed_at").alias("loaded_at"),
+        )
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 def parse_landed_lines(lines: DataFrame) -> ParsedLines:
-    """Split landed data lines into typed source rows and rejected lines."""
+    """Type every landed data line, with the first reason it is rejected.
+
+    ``checked`` holds one row per data line: the typed columns and a NULL
+    reason for accepted lines.  ``accepted`` and ``rejected`` are its two
+    halves; write ``checked`` once when both are needed.
+    """
     cleaned = _cleaned(lines)
+    # One row per file: where each source column sits in its header.
+    header = split_fields(F.col("text"))
     headers = cleaned.where(F.col("line_no") == 1).select(
-        "file_name", split_fields(F.col("text")).alias("_header")
+        "file_name",
+        F.size(header).alias("_header_size"),
+        *[F.array_position(header, F.lit(f.name)).cast("int").alias(f"_pos_{f.name}") for f in SOURCE_SCHEMA.fields],
     )
-    data = cleaned.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    data = data.join(sized_broadcast(headers), "file_name").withColumn(
-        "_fields", split_fields(F.col("text"))
+    # Fields are split and unquoted below the join, once per line; above it
+    # each column only picks its element, which keeps the typing
+    # expressions small enough for whole-stage code generation.
+    data = spread(cleaned.where((F.col("line_no") > 1) & (F.col("text") != ""))).select(
+        "file_name", "line_no", "line", "landed_at", split_fields(F.col("text")).alias("_fields")
     )
+    data = data.join(sized_broadcast(headers), "file_name")
 
     def field(name: str) -> Column:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        pos = F.col(f"_pos_{name}")
+        return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
     typed = {}
     bad_number = F.lit(False)
@@ -120,7 +163,7 @@ def parse_landed_lines(lines: DataFrame) -> ParsedLines:
             typed[f.name] = field(f.name)
     bad_date = typed["Date_ID"].isNotNull() & ~typed["Date_ID"].rlike(_DATE_ID)
     reason = (
-        F.when(F.size("_fields") != F.size("_header"), "field_count")
+        F.when(F.size("_fields") != F.col("_header_size"), "field_count")
         .when(bad_number, "bad_number")
         .when(bad_date, "bad_date_id")
     )
@@ -132,14 +175,7 @@ def parse_landed_lines(lines: DataFrame) -> ParsedLines:
         reason.alias("reason"),
         *[typed[f.name].cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMA.fields],
     )
-    accepted = checked.where(F.col("reason").isNull()).select(
-        "file_name",
-        "line_no",
-        *[f.name for f in SOURCE_SCHEMA.fields],
-        F.col("landed_at").alias("loaded_at"),
-    )
-    rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    return ParsedLines(accepted, rejected)
+    return ParsedLines(checked)
 
 
 def header_layouts(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dimloom.operators.joins import sized_broadcast
 from dimloom.operators.keys import dense_keys, next_key
 from dimloom.plans.quality import sale_date
 from dimloom.plans.warehouse import MARK_SCHEMA, MARK_TABLE, Warehouse
-from dimloom.sources.csv_lines import parse_landed_lines
+from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
 
 SOURCE_ALL = SOURCE_COLUMNS + ["loaded_at"]
 
@@ -44,7 +44,9 @@ def csv_to_source(lines: DataFrame, wh: Warehouse, checkpoint: str, trigger: dic
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
-        parsed = parse_landed_lines(df)
+        staged = _part(wh, "parsed", epoch)
+        parse_landed_lines(df).checked.write.mode("overwrite").parquet(staged)
+        parsed = ParsedLines(wh.spark.read.parquet(staged))
         parsed.rejected.write.mode("overwrite").parquet(_part(wh, "quarantine", epoch))
         parsed.accepted.write.mode("overwrite").parquet(_part(wh, "accepted", epoch))
 
