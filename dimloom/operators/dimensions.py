@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.sales import model_category
 from dimloom.operators.keys import dense_keys, next_key
+from dimloom.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,10 @@ class DimensionLoad:
 def load_dimension(dim: Dimension, stored: DataFrame | None, batch: DataFrame) -> DimensionLoad:
     """Merge the batch's members into ``stored`` (None on a first load)."""
     bk = dim.business_key
-    found = members(dim, batch)
+    # Members are few next to the batch; materialise them once so the
+    # lookup, the insert and the change log do not rescan the batch.
+    checkpoint_root(batch.sparkSession)
+    found = members(dim, batch).checkpoint(eager=True)
     if stored is None:
         stored = empty_dimension(dim, batch)
     stored = stored.select(*dim.columns)

@@ -1,4 +1,4 @@
-"""Broadcast a join side only after checking its size."""
+"""Join-side sizing and input spreading."""
 
 from __future__ import annotations
 
@@ -20,3 +20,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the input has fewer
+    partitions than that (a few large files).  An input that already has
+    enough partitions is left as it is, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -85,8 +85,10 @@ def _notify(hook: WriteHook | None, step: str) -> None:
 
 def land(wh: Warehouse, batch: Batch, on_write: WriteHook | None = None) -> DataFrame:
     """Write the batch unchanged to its bronze folder and read it back."""
+    from dimloom.operators.joins import spread
+
     folder = wh.bronze_folder(batch.lo)
-    batch.rows.write.mode("overwrite").parquet(folder)
+    spread(batch.rows).write.mode("overwrite").parquet(folder)
     _notify(on_write, "bronze")
     return wh.spark.read.parquet(folder)
 
@@ -135,7 +137,11 @@ def load_star(
     if fact_mode not in ("merge", "overwrite"):
         raise ValueError(f"fact_mode must be 'merge' or 'overwrite', not {fact_mode!r}")
     loaded = load_dimensions(wh, silver, tag, on_write)
-    new_rows = star_join(silver, [(d, loaded[d.table][1]) for d in SALES_DIMENSIONS])
+    # The batch's fact rows are staged once: the upsert needs both their key
+    # set and the rows themselves, and the four lookups should run once.
+    staged = f"{wh.root}/fact_staging/{tag}"
+    star_join(silver, [(d, loaded[d.table][1]) for d in SALES_DIMENSIONS]).write.mode("overwrite").parquet(staged)
+    new_rows = wh.spark.read.parquet(staged)
     stored = wh.tables.read(FACT_TABLE, excluding_tag=tag) if fact_mode == "merge" else None
     fact = wh.tables.write(FACT_TABLE, merge_facts(stored, new_rows), tag)
     _notify(on_write, FACT_TABLE)
@@ -181,8 +187,10 @@ def full_rebuild(wh: Warehouse, source: DataFrame) -> DataFrame:
     with a NULL cursor are included too.  The mark becomes the greatest
     cursor.  Returns the fact.
     """
+    from dimloom.operators.joins import spread
+
     tag = "rebuild"
-    silver_columns(source).write.mode("overwrite").parquet(wh.silver_folder)
+    silver_columns(spread(source)).write.mode("overwrite").parquet(wh.silver_folder)
     silver = wh.spark.read.parquet(wh.silver_folder)
     fact = load_star(wh, silver, tag, fact_mode="overwrite")
     hi = source.agg(F.max("Date_ID")).first()[0]

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.sales import SOURCE_SCHEMA
-from dimloom.operators.joins import sized_broadcast
+from dimloom.operators.joins import sized_broadcast, spread
 
 # The header of a file in the standard column order.
 STANDARD_HEADER = (
@@ -97,16 +97,6 @@ def _number(text: Column, type_name: str) -> tuple[Column, Column]:
     return value, text.isNotNull() & value.isNull()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan gave fewer
-    partitions than that (a few large files); a large input already has
-    enough partitions and is left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass(frozen=True)
 class ParsedLines:
     checked: DataFrame
