@@ -21,8 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.operators.joins import sized_broadcast
+from dimloom.session import checkpoint_root
 
-ACCURACY = 100_000
+ACCURACY = 10_000
+
+
+def _null_safe_on(left: str, right: str, groups: list[str]):
+    cond = F.col(f"{left}.{groups[0]}").eqNullSafe(F.col(f"{right}.{groups[0]}"))
+    for g in groups[1:]:
+        cond = cond & F.col(f"{left}.{g}").eqNullSafe(F.col(f"{right}.{g}"))
+    return cond
 
 
 def kth_smallest(df: DataFrame, groups: list[str], value: str, q: float, out: str) -> DataFrame:
@@ -30,54 +38,55 @@ def kth_smallest(df: DataFrame, groups: list[str], value: str, q: float, out: st
 
     ``groups`` may hold NULLs; a NULL group is its own group.
     """
+    checkpoint_root(df.sparkSession)
     rows = df.where(F.col(value).isNotNull()).select(*groups, value)
     slack = 3.0 / ACCURACY
     lo_q, hi_q = max(q - slack, 0.0), min(q + slack, 1.0)
-    sketch = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [lo_q, hi_q], ACCURACY).alias("_b"),
-    )
-    sketch = sketch.select(
-        *groups,
-        F.ceil(F.lit(q) * F.col("_n")).cast("long").alias("_k"),
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
+    # One row per group: count, wanted rank and the sketch's bracket.
+    sketch = (
+        rows.groupBy(*groups)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.percentile_approx(value, [lo_q, hi_q], ACCURACY).alias("_b"),
+        )
+        .select(
+            *groups,
+            F.ceil(F.lit(q) * F.col("_n")).cast("long").alias("_k"),
+            F.col("_b")[0].alias("_lo"),
+            F.col("_b")[1].alias("_hi"),
+        )
+        .checkpoint(eager=True)
     )
-    on = [F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    joined = rows.alias("r").join(sized_broadcast(sketch).alias("s"), cond).select(
+    joined = rows.alias("r").join(sized_broadcast(sketch).alias("s"), _null_safe_on("r", "s", groups)).select(
         *[F.col(f"r.{g}").alias(g) for g in groups], F.col(f"r.{value}").alias(value), "_k", "_lo", "_hi"
     )
-    below = joined.groupBy(*groups).agg(
-        F.count(F.when(F.col(value) < F.col("_lo"), True)).alias("_below"),
-        F.count(F.when(F.col(value).between(F.col("_lo"), F.col("_hi")), True)).alias("_inside"),
-        F.first("_k").alias("_k"),
+    # Rows below and inside the bracket, per group: is the rank covered?
+    stats = (
+        joined.groupBy(*groups)
+        .agg(
+            F.count(F.when(F.col(value) < F.col("_lo"), True)).alias("_below"),
+            F.count(F.when(F.col(value).between(F.col("_lo"), F.col("_hi")), True)).alias("_inside"),
+            F.first("_k").alias("_k"),
+        )
+        .withColumn(
+            "_covered", (F.col("_k") > F.col("_below")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
+        )
+        .checkpoint(eager=True)
     )
-    covered = below.where((F.col("_k") > F.col("_below")) & (F.col("_k") <= F.col("_below") + F.col("_inside")))
-
-    def pick(candidates: DataFrame, offset: str | None) -> DataFrame:
-        order = Window.partitionBy(*groups).orderBy(value)
-        ranked = candidates.withColumn("_rank", F.row_number().over(order))
-        if offset:
-            ranked = ranked.withColumn("_rank", F.col("_rank") + F.col(offset))
-        return ranked.where(F.col("_rank") == F.col("_k")).select(*groups, F.col(value).alias(out))
-
-    def with_stats(stats: DataFrame, how: str) -> DataFrame:
-        c = [F.col(f"j.{g}").eqNullSafe(F.col(f"t.{g}")) for g in groups]
-        cc = c[0]
-        for x in c[1:]:
-            cc = cc & x
-        return joined.alias("j").join(sized_broadcast(stats).alias("t"), cc, how)
-
-    inside = (
-        with_stats(covered.select(*groups, "_below"), "inner")
-        .where(F.col(f"j.{value}").between(F.col("j._lo"), F.col("j._hi")))
-        .select(*[F.col(f"j.{g}").alias(g) for g in groups], F.col(f"j.{value}").alias(value), "j._k", "t._below")
+    candidates = (
+        joined.alias("j")
+        .join(sized_broadcast(stats.select(*groups, "_below", "_covered")).alias("t"), _null_safe_on("j", "t", groups))
+        .where(~F.col("t._covered") | F.col(f"j.{value}").between(F.col("j._lo"), F.col("j._hi")))
+        .select(
+            *[F.col(f"j.{g}").alias(g) for g in groups],
+            F.col(f"j.{value}").alias(value),
+            "j._k",
+            F.when(F.col("t._covered"), F.col("t._below")).otherwise(F.lit(0)).alias("_offset"),
+        )
     )
-    missed = (
-        with_stats(covered.select(*groups), "left_anti")
-        .select(*[F.col(f"j.{g}").alias(g) for g in groups], F.col(f"j.{value}").alias(value), "j._k")
+    order = Window.partitionBy(*groups).orderBy(value)
+    return (
+        candidates.withColumn("_rank", F.row_number().over(order) + F.col("_offset"))
+        .where(F.col("_rank") == F.col("_k"))
+        .select(*groups, F.col(value).alias(out))
     )
-    return pick(inside, "_below").unionByName(pick(missed, None))

@@ -148,3 +148,23 @@ def test_reports_have_no_python_in_plan(spark, name):
     df = getattr(catalog, name)(spark, data_folder("odd"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_gold_tables_are_registered(spark):
+    folder = data_folder("odd")
+    wh = wh_jobs.Warehouse(
+        spark, new_run_folder(spark, "registered"), tables.stored_seeds(folder), register_schema="gold_check"
+    )
+    wh_jobs.incremental_refresh(wh, tables.source(spark, folder))
+    assert spark.table("gold_check.factsales").count() == wh_jobs.fact_table(wh).count()
+    assert spark.table("gold_check.dim_branch").columns == ["Branch_ID", "BranchName", "dim_branch_key"]
+
+
+def test_cursor_predicates_cover_every_value():
+    from dimloom.sources.jdbc import cursor_predicates
+
+    assert cursor_predicates("Date_ID", ["DT1", "DT5"]) == [
+        "(Date_ID <= 'DT1' OR Date_ID IS NULL)",
+        "Date_ID > 'DT1' AND Date_ID <= 'DT5'",
+        "Date_ID > 'DT5'",
+    ]
