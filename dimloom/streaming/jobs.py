@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from dimloom.operators.dimensions import SALES_DIMENSIONS, Dimension
 from dimloom.operators.facts import star_join
 from dimloom.operators.joins import sized_broadcast
 from dimloom.operators.keys import dense_keys, next_key
+from dimloom.operators.running import running_max_before
 from dimloom.plans.quality import sale_date
 from dimloom.plans.warehouse import MARK_SCHEMA, MARK_TABLE, Warehouse
 from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
@@ -162,7 +163,8 @@ def late_row_alerts(source: DataFrame, wh: Warehouse, checkpoint: str, trigger:
     The mark before a row is the greatest cursor among rows with a smaller
     ``loaded_at``: earlier increments (a stored running mark) and, within
     the increment, earlier arrival times (a running maximum over the
-    increment's distinct arrival times).
+    increment's distinct arrival times, range-partitioned so no single task
+    orders them all).
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
@@ -170,10 +172,8 @@ def late_row_alerts(source: DataFrame, wh: Warehouse, checkpoint: str, trigger:
         previous = wh.tables.read("alert_mark", excluding_tag=tag)
         before = None if previous is None else previous.agg(F.max("last_load")).first()[0]
         times = df.groupBy("loaded_at").agg(F.max("Date_ID").alias("_t_max"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = times.select(
-            "loaded_at",
-            F.greatest(F.lit(before).cast("string"), F.max("_t_max").over(earlier)).alias("mark_before"),
+        marks = running_max_before(times, "loaded_at", "_t_max", "_earlier").select(
+            "loaded_at", F.greatest(F.lit(before).cast("string"), F.col("_earlier")).alias("mark_before")
         )
         alerts = (
             df.join(sized_broadcast(marks), "loaded_at")

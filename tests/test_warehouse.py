@@ -168,3 +168,18 @@ def test_cursor_predicates_cover_every_value():
         "Date_ID > 'DT1' AND Date_ID <= 'DT5'",
         "Date_ID > 'DT5'",
     ]
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_running_max_before_matches_brute_force(spark, partitions):
+    from dimloom.operators.running import running_max_before
+
+    rows = [(i, None if i % 11 == 0 else f"D{(i * 37) % 101:03d}") for i in range(500)]
+    df = spark.createDataFrame(rows, "t int, v string").repartition(3)
+    got = {r["t"]: r["m"] for r in running_max_before(df, "t", "v", "m", partitions=partitions).collect()}
+    best, expected = None, {}
+    for t, v in rows:
+        expected[t] = best
+        if v is not None and (best is None or v > best):
+            best = v
+    assert got == expected
