@@ -25,10 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimloom.functions.sales import FACT_COLUMNS, silver_columns
-from dimloom.operators.dimensions import SALES_DIMENSIONS, DimensionLoad, change_log, load_dimension
+from dimloom.functions.sales import FACT_COLUMNS, SOURCE_COLUMNS, silver_columns
+from dimloom.operators.dimensions import (
+    DIM_DATE,
+    SALES_DIMENSIONS,
+    DimensionLoad,
+    change_log,
+    key_lookup,
+    load_dimension,
+)
 from dimloom.operators.facts import merge_facts, star_join
-from dimloom.operators.incremental import Batch, extract, read_mark
+from dimloom.operators.incremental import Batch, cursor_range, extract, read_mark
+from dimloom.operators.joins import sized_broadcast, spread
+from dimloom.plans.quality import load_day, marks_by_load_day
+from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
 from dimloom.sources.store import TableStore, tag_for
 
 MARK_TABLE = "water_table"
@@ -85,8 +95,6 @@ def _notify(hook: WriteHook | None, step: str) -> None:
 
 def land(wh: Warehouse, batch: Batch, on_write: WriteHook | None = None) -> DataFrame:
     """Write the batch unchanged to its bronze folder and read it back."""
-    from dimloom.operators.joins import spread
-
     folder = wh.bronze_folder(batch.lo)
     spread(batch.rows).write.mode("overwrite").parquet(folder)
     _notify(on_write, "bronze")
@@ -187,7 +195,6 @@ def full_rebuild(wh: Warehouse, source: DataFrame) -> DataFrame:
     with a NULL cursor are included too.  The mark becomes the greatest
     cursor.  Returns the fact.
     """
-    from dimloom.operators.joins import spread
 
     tag = "rebuild"
     silver_columns(spread(source)).write.mode("overwrite").parquet(wh.silver_folder)
@@ -245,8 +252,6 @@ def source_load(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the accepted rows (with file name and line number) and the
     rejected lines, both read back from storage.
     """
-    from dimloom.functions.sales import SOURCE_COLUMNS
-    from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
 
     # Parse once into a staged copy; both halves are read from it.
     staged = _next_folder(wh, "parsed", "load-")
@@ -270,7 +275,6 @@ class StoppedRun(RuntimeError):
 
 def stop_after(step: str) -> WriteHook:
     """A write hook that stops the run once ``step`` has been written."""
-
     def hook(done: str) -> None:
         if done == step:
             raise StoppedRun(f"stopped after writing {step}")
@@ -283,9 +287,6 @@ def reconcile_batch(wh: Warehouse, source: DataFrame, lo: str | None, hi: str |
 
     Fact rows are matched to a cursor through the loaded date dimension.
     """
-    from dimloom.operators.dimensions import DIM_DATE, key_lookup
-    from dimloom.operators.incremental import cursor_range
-    from dimloom.operators.joins import sized_broadcast
 
     batch = cursor_range(source, lo, hi).where(F.col("Date_ID").isNotNull())
     per_day = batch.groupBy("Date_ID").agg(
@@ -316,8 +317,6 @@ def replay_plan(source: DataFrame, start_mark: str | None) -> DataFrame:
     above the earlier days' ``hi``, so every row is only ever considered on
     its own load day.
     """
-    from dimloom.operators.joins import sized_broadcast
-    from dimloom.plans.quality import load_day, marks_by_load_day
 
     marks = marks_by_load_day(source, start_mark)
     counted = (
@@ -350,8 +349,6 @@ def replay_by_load_day(wh: Warehouse, source: DataFrame, day_by_day: bool = Fals
 
     Returns one row per load day with its bounds and row counts.
     """
-    from dimloom.operators.joins import sized_broadcast
-    from dimloom.plans.quality import load_day
 
     plan = replay_plan(source, wh.mark())
     days = plan.orderBy("load_day").collect() if day_by_day else None
