@@ -183,3 +183,28 @@ def test_running_max_before_matches_brute_force(spark, partitions):
         if v is not None and (best is None or v > best):
             best = v
     assert got == expected
+
+
+def _by_business_key(wh):
+    """Dimension rows without keys, and fact rows with business keys."""
+    dims = {d.table: wh.table(d.table) for d in SALES_DIMENSIONS}
+    out = {t: sorted(map(tuple, df.drop(d.key).collect()), key=str) for d, (t, df) in zip(SALES_DIMENSIONS, dims.items())}
+    fact = wh_jobs.fact_table(wh)
+    for d in SALES_DIMENSIONS:
+        fact = fact.join(dims[d.table].select(d.key, d.business_key), d.key, "left").drop(d.key)
+    out["fact"] = sorted(map(tuple, fact.select(sorted(fact.columns)).collect()), key=str)
+    out["mark"] = wh.mark()
+    return out
+
+
+def test_two_batches_equal_one_by_business_key(spark):
+    source = tables.source(spark, data_folder("odd"))
+    ids = sorted(r[0] for r in source.select("Date_ID").where(F.col("Date_ID").isNotNull()).distinct().collect())
+    cut = ids[len(ids) // 2]
+    once = wh_jobs.Warehouse(spark, new_run_folder(spark, "once"))
+    wh_jobs.incremental_refresh(once, source)
+    twice = wh_jobs.Warehouse(spark, new_run_folder(spark, "twice"))
+    first = wh_jobs.incremental_refresh(twice, source.where(F.col("Date_ID") <= cut))
+    second = wh_jobs.incremental_refresh(twice, source)
+    assert first.hi == cut and second.lo == cut
+    assert _by_business_key(twice) == _by_business_key(once)
