@@ -31,10 +31,14 @@ def star_join(silver: DataFrame, dims: list[tuple[Dimension, DataFrame]]) -> Dat
     return rows.select(*FACT_COLUMNS)
 
 
-def merge_facts(stored: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Upsert on all four keys: matched stored rows are replaced."""
+def merge_facts(stored: DataFrame | None, new_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Upsert on all four keys: matched stored rows are replaced.
+
+    ``extra`` names further columns both sides carry and the result keeps.
+    """
+    columns = [*FACT_COLUMNS, *extra]
     if stored is None:
-        return new_rows.select(*FACT_COLUMNS)
+        return new_rows.select(*columns)
     matched = new_rows.where(
         F.col(FACT_KEYS[0]).isNotNull()
         & F.col(FACT_KEYS[1]).isNotNull()
@@ -44,4 +48,4 @@ def merge_facts(stored: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     # The batch's key set is small next to the stored fact; broadcasting it
     # turns the anti join into a map-only pass over the stored rows.
     kept = stored.join(sized_broadcast(matched), FACT_KEYS, "left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(new_rows.select(*FACT_COLUMNS))
+    return kept.select(*columns).unionByName(new_rows.select(*columns))

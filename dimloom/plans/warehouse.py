@@ -150,10 +150,85 @@ def load_star(
     staged = f"{wh.root}/fact_staging/{tag}"
     star_join(silver, [(d, loaded[d.table][1]) for d in SALES_DIMENSIONS]).write.mode("overwrite").parquet(staged)
     new_rows = wh.spark.read.parquet(staged)
-    stored = wh.tables.read(FACT_TABLE, excluding_tag=tag) if fact_mode == "merge" else None
-    fact = wh.tables.write(FACT_TABLE, merge_facts(stored, new_rows), tag)
+    write_fact(wh, new_rows, tag, fact_mode)
     _notify(on_write, FACT_TABLE)
-    return fact
+    return fact_table(wh)
+
+
+# The fact table ---------------------------------------------------------------
+#
+# The fact is one Parquet table partitioned by dim_date_key.  A batch's rows
+# carry the date keys of its own day cursors, and a stored row can only be
+# replaced by a new row with the same four keys, so a merge touches only the
+# partitions of the batch's date keys: it reads those (pruned by the
+# partition filter), replaces matched rows, and overwrites just those
+# partitions (dynamic partition overwrite).  Every other partition is left
+# as it is.  Rows carry the tag of the batch that wrote them, so a rerun of a
+# stopped batch replaces its own earlier rows instead of adding them twice.
+
+FACT_PARTITION = "dim_date_key"
+BATCH_TAG = "_batch"
+FACT_STORAGE_SCHEMA = (
+    "Revenue bigint, Units_Sold bigint, RevperUnits double, dim_branch_key bigint, "
+    "dim_dealer_key bigint, dim_model_key bigint, _batch string, dim_date_key bigint"
+)
+# Beyond this many date keys in one batch the merge rewrites every partition.
+PRUNED_MERGE_MAX_KEYS = 100_000
+
+
+def _fact_folder(wh: Warehouse) -> str:
+    return f"{wh.root}/{FACT_TABLE}"
+
+
+def read_fact(wh: Warehouse) -> DataFrame | None:
+    """Stored fact rows with their batch tags; the seed when none are written."""
+    folder = _fact_folder(wh)
+    if wh.tables.files.exists(f"{folder}/_SUCCESS"):
+        return wh.spark.read.schema(FACT_STORAGE_SCHEMA).parquet(folder)
+    seed = wh.seeds.get(FACT_TABLE)
+    if seed is None:
+        return None
+    return wh.spark.read.parquet(seed).select(*FACT_COLUMNS, F.lit(None).cast("string").alias(BATCH_TAG))
+
+
+def fact_table(wh: Warehouse) -> DataFrame:
+    """The fact table's seven columns."""
+    fact = read_fact(wh)
+    if fact is None:
+        raise ValueError("the fact table has not been written")
+    return fact.select(*FACT_COLUMNS)
+
+
+def _write_partitions(df: DataFrame, folder: str, dynamic: bool) -> None:
+    # Rebalance on the partition column: few files per partition, and
+    # adaptive execution splits a date holding a large share of the rows.
+    writer = df.hint("rebalance", FACT_PARTITION).write.mode("overwrite").partitionBy(FACT_PARTITION)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder)
+
+
+def write_fact(wh: Warehouse, new_rows: DataFrame, tag: str, mode: str = "merge") -> None:
+    """Merge (or, with ``mode='overwrite'``, replace) the fact with new rows."""
+    folder = _fact_folder(wh)
+    columns = (*FACT_COLUMNS, BATCH_TAG)
+    tagged = new_rows.select(*FACT_COLUMNS, F.lit(tag).alias(BATCH_TAG))
+    written = wh.tables.files.exists(f"{folder}/_SUCCESS")
+    if mode == "overwrite" or not written:
+        stored = read_fact(wh) if mode == "merge" else None
+        _write_partitions(merge_facts(stored, tagged, (BATCH_TAG,)).select(*columns), folder, dynamic=False)
+    else:
+        stored = read_fact(wh)
+        dates = tagged.select(FACT_PARTITION).distinct()
+        if dates.limit(PRUNED_MERGE_MAX_KEYS + 1).count() <= PRUNED_MERGE_MAX_KEYS:
+            keys = [r[0] for r in dates.collect()]
+            touched = F.col(FACT_PARTITION).isin([k for k in keys if k is not None])
+            if None in keys:
+                touched = touched | F.col(FACT_PARTITION).isNull()
+            stored = stored.where(touched)
+        stored = stored.where(~F.col(BATCH_TAG).eqNullSafe(F.lit(tag)))
+        _write_partitions(merge_facts(stored, tagged, (BATCH_TAG,)).select(*columns), folder, dynamic=True)
+    wh.tables.register(FACT_TABLE, folder, partitioned=True)
 
 
 def incremental_refresh(
@@ -211,9 +286,6 @@ def refresh_result_frame(spark: SparkSession, result: RefreshResult) -> DataFram
     return spark.createDataFrame([(result.lo, result.hi, result.rows_landed)], schema)
 
 
-def fact_table(wh: Warehouse) -> DataFrame:
-    return wh.tables.read(FACT_TABLE).select(*FACT_COLUMNS)
-
 
 # Source table appends -------------------------------------------------------
 
@@ -295,7 +367,7 @@ def reconcile_batch(wh: Warehouse, source: DataFrame, lo: str | None, hi: str |
     )
     dates = key_lookup(DIM_DATE, wh.table(DIM_DATE.table))
     fact = (
-        wh.table(FACT_TABLE)
+        fact_table(wh)
         .groupBy("dim_date_key")
         .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("Revenue").alias("fact_revenue"))
         .join(sized_broadcast(dates), "dim_date_key")

@@ -109,13 +109,21 @@ class TableStore:
         number = versions[-1][0] + 1 if versions else 1
         folder = self.path(table, f"version-{number:08d}-{tag}")
         df.write.mode("errorifexists").parquet(folder)
-        self._register(table, folder)
+        self.register(table, folder)
         return self.spark.read.parquet(folder)
 
-    def _register(self, table: str, folder: str) -> None:
+    def register(self, table: str, folder: str, partitioned: bool = False) -> None:
+        """Point the catalog table ``<register_schema>.<table>`` at ``folder``.
+
+        A partitioned table's partitions are tracked by the catalog, so they
+        are recovered from the folder after each registration.
+        """
         if not self.register_schema:
             return
         name = f"{self.register_schema}.{table}"
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.register_schema}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=folder, source="parquet")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
