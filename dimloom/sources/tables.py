@@ -49,3 +49,12 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stored_seeds(folder: str) -> dict[str, str]:
     """Paths of the stored mark, dimensions and fact, keyed by gold name."""
     return {gold: table_path(folder, stored) for stored, gold in STORED_GOLD.items()}
+
+
+def query_parquet(spark: SparkSession, path: str, select_list: str = "*", where: str | None = None) -> DataFrame:
+    """SQL over a Parquet folder without registering a table."""
+    location = path.replace("`", "``")
+    sql = f"SELECT {select_list} FROM parquet.`{location}`"
+    if where:
+        sql += f" WHERE {where}"
+    return spark.sql(sql)

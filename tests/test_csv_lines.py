@@ -130,3 +130,29 @@ def test_matches_independent_parser(spark, scale):
     parsed = parse_landed_lines(lines)
     assert_same_rows([tuple(r) for r in parsed.rejected.collect()], expected_rejected)
     assert_same_rows([tuple(r) for r in parsed.accepted.collect()], expected_accepted)
+
+
+def test_landed_files_become_numbered_lines(spark, tmp_path):
+    from dimloom.sources.landed_files import landed_lines
+
+    # Made-up landed files: CRLF line ends, an empty last line, a quoted comma.
+    (tmp_path / "a.csv").write_bytes((HEADER + "\r\n" + 'B1,D1,Ax-M1,1,1,DT00001,1,1,2021,N,"L, R",Ax\r\n').encode())
+    (tmp_path / "b.csv").write_bytes((HEADER + "\nB2,D2,Bo-M2,2,2,DT00002,2,1,2021,S,H,Bo\n\n").encode())
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in landed_lines(spark, str(tmp_path)).collect())
+    assert got == [
+        ("a.csv", 1, HEADER + "\r"),
+        ("a.csv", 2, 'B1,D1,Ax-M1,1,1,DT00001,1,1,2021,N,"L, R",Ax\r'),
+        ("b.csv", 1, HEADER),
+        ("b.csv", 2, "B2,D2,Bo-M2,2,2,DT00002,2,1,2021,S,H,Bo"),
+        ("b.csv", 3, ""),
+    ]
+    parsed = parse_landed_lines(landed_lines(spark, str(tmp_path)))
+    assert sorted(r["DealerName"] for r in parsed.accepted.collect()) == ["H", "L, R"]
+
+
+def test_sql_over_a_parquet_folder(spark):
+    from dimloom.sources.tables import query_parquet, table_path
+
+    folder = data_folder("odd")
+    df = query_parquet(spark, table_path(folder, "water_table"), "last_load")
+    assert df.columns == ["last_load"] and df.count() == 1
