@@ -156,3 +156,37 @@ def test_sql_over_a_parquet_folder(spark):
     folder = data_folder("odd")
     df = query_parquet(spark, table_path(folder, "water_table"), "last_load")
     assert df.columns == ["last_load"] and df.count() == 1
+
+
+def _encode(value: str | None) -> str:
+    """A field as a landed file writes it: quoted when it holds , " or \\."""
+    if value is None:
+        return ""
+    if any(c in value for c in ',"\\'):
+        return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
+    return value
+
+
+def test_round_trip_of_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\\é-')), min_size=1, max_size=12))
+    number = st.one_of(st.none(), st.integers(min_value=-10**12, max_value=10**12))
+    row = st.tuples(text, text, text, number, number, st.one_of(st.none(), st.integers(0, 99999).map(lambda n: f"DT{n:05d}")), text)
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=40))
+    def check(rows):
+        header = "DealerName,Branch_ID,Model_ID,Revenue,Units_Sold,Date_ID,BranchName"
+        lines = [header] + [",".join(_encode(v if not isinstance(v, int) else str(v)) for v in r) for r in rows]
+        parsed = parse_landed_lines(lines_frame(spark, {"r.csv": lines}))
+        got = sorted(
+            (r["line_no"], r["DealerName"], r["Branch_ID"], r["Model_ID"], r["Revenue"], r["Units_Sold"], r["Date_ID"], r["BranchName"])
+            for r in parsed.accepted.collect()
+        )
+        expected = sorted((i + 2, *r) for i, r in enumerate(rows))
+        assert parsed.rejected.count() == 0
+        assert got == expected
+
+    check()
