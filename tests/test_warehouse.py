@@ -208,3 +208,30 @@ def test_two_batches_equal_one_by_business_key(spark):
     second = wh_jobs.incremental_refresh(twice, source)
     assert first.hi == cut and second.lo == cut
     assert _by_business_key(twice) == _by_business_key(once)
+
+
+def test_replay_in_one_merge_equals_day_by_day(spark):
+    # Made-up arrivals over four load days, with late rows, a rename and NULLs.
+
+    def day(d, h=1):
+        return dt.datetime(2024, 1, d, h)
+
+    rows = [
+        ("B1", "D1", "Ax-M1", 10, 1, "DT00010", 1, 1, 2024, "North", "Dee", day(1)),
+        ("B2", "D2", "Bo-M2", 20, 2, "DT00011", 2, 1, 2024, "South", "Eve", day(1, 5)),
+        ("B1", "D3", "Ax-M1", 30, 3, "DT00009", 1, 1, 2024, "North", "Fay", day(2)),
+        ("B1", "D1", "Cy-M3", 40, 0, "DT00012", 3, 1, 2024, "North Gate", "Dee", day(2)),
+        (None, "D4", None, 50, 5, "DT00013", 4, 1, 2024, None, "Gus", day(3)),
+        ("B3", "D1", "Ax-M1", 60, 6, None, 4, 1, 2024, "West", "Dee", day(3)),
+        ("B3", "D5", "Ax-M1", 70, 7, "DT00012", 3, 1, 2024, "West", "Hal", day(4)),
+        ("B3", "D5", "Ax-M1", 80, 8, "DT00014", 5, 1, 2024, "West", "Hal", day(4)),
+    ]
+    schema = tables.source(spark, data_folder("odd")).schema
+    source = spark.createDataFrame(rows, schema)
+    merged = wh_jobs.Warehouse(spark, new_run_folder(spark, "replay-once"))
+    daily = wh_jobs.Warehouse(spark, new_run_folder(spark, "replay-daily"))
+    plan_once = wh_jobs.replay_by_load_day(merged, source)
+    plan_daily = wh_jobs.replay_by_load_day(daily, source, day_by_day=True)
+    assert sorted(map(tuple, plan_once.collect())) == sorted(map(tuple, plan_daily.collect()))
+    assert sorted(map(tuple, plan_once.select("batch_rows", "late_rows").collect())) == [(1, 0), (1, 1), (1, 1), (2, 0)]
+    assert _by_business_key(merged) == _by_business_key(daily)
