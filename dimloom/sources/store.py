@@ -112,11 +112,12 @@ class TableStore:
         self.register(table, folder)
         return self.spark.read.parquet(folder)
 
-    def register(self, table: str, folder: str, partitioned: bool = False) -> None:
+    def register(self, table: str, folder: str, partitioned: bool = False, parts: bool = False) -> None:
         """Point the catalog table ``<register_schema>.<table>`` at ``folder``.
 
         A partitioned table's partitions are tracked by the catalog, so they
-        are recovered from the folder after each registration.
+        are recovered from the folder after each registration.  A table kept
+        as plain part folders (``parts``) is read from every file below it.
         """
         if not self.register_schema:
             return
@@ -124,6 +125,7 @@ class TableStore:
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.register_schema}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        options = " OPTIONS (recursiveFileLookup 'true')" if parts else ""
+        self.spark.sql(f"CREATE TABLE {name} USING parquet{options} LOCATION '{location}'")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

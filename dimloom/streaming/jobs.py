@@ -153,6 +153,7 @@ def star_upsert(source: DataFrame, wh: Warehouse, checkpoint: str, trigger: dict
             wh.tables.write(dim.table, written.select(*dim.columns), tag)
             dims.append((dim, written))
         star_join(silver, dims).write.mode("overwrite").parquet(_part(wh, "factsales", epoch))
+        wh.tables.register("factsales", f"{wh.root}/factsales", parts=True)
 
     return _start(source, checkpoint, batch, trigger)
 
