@@ -54,8 +54,16 @@ class Batch:
 
 
 def extract(source: DataFrame, lo: str | None, cursor: str = CURSOR) -> Batch:
-    """Cut the batch past ``lo`` up to the source's current greatest cursor."""
-    hi = max_cursor(source, cursor)
+    """Cut the batch past ``lo`` up to the source's current greatest cursor.
+
+    The greatest cursor is looked for only above ``lo``: when the source has
+    a greater cursor it is the same value, and otherwise the batch is empty
+    either way.  With the bound pushed to the scan, Parquet skips every row
+    group whose cursors all lie at or below the mark, so a refresh does not
+    rescan the loaded history.
+    """
+    above = source if lo is None else source.where(F.col(cursor) > F.lit(lo))
+    hi = max_cursor(above, cursor)
     if hi is None or (lo is not None and hi <= lo):
         return Batch(lo, lo, source.limit(0))
     return Batch(lo, hi, cursor_range(source, lo, hi, cursor))
