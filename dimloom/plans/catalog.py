@@ -165,7 +165,8 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 def _fact(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     wh = warehouse_for(spark, folder, f"fact_sales_{mode}")
     batch = extract(tables.source(spark, folder), wh.mark())
-    return wh_jobs.load_star(wh, silver_columns(batch.rows), tag_for(batch.lo), fact_mode=mode)
+    wh_jobs.load_star(wh, silver_columns(batch.rows), tag_for(batch.lo), fact_mode=mode)
+    return wh_jobs.fact_table(wh)
 
 
 def fact_sales_merge(spark: SparkSession, folder: str) -> DataFrame:

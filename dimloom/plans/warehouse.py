@@ -140,7 +140,7 @@ def load_star(
     tag: str,
     fact_mode: str = "merge",
     on_write: WriteHook | None = None,
-) -> DataFrame:
+) -> None:
     """Dimensions first, then the fact, merged or rebuilt from the batch."""
     if fact_mode not in ("merge", "overwrite"):
         raise ValueError(f"fact_mode must be 'merge' or 'overwrite', not {fact_mode!r}")
@@ -152,7 +152,6 @@ def load_star(
     new_rows = wh.spark.read.parquet(staged)
     write_fact(wh, new_rows, tag, fact_mode)
     _notify(on_write, FACT_TABLE)
-    return fact_table(wh)
 
 
 # The fact table ---------------------------------------------------------------
@@ -274,11 +273,11 @@ def full_rebuild(wh: Warehouse, source: DataFrame) -> DataFrame:
     tag = "rebuild"
     silver_columns(spread(source)).write.mode("overwrite").parquet(wh.silver_folder)
     silver = wh.spark.read.parquet(wh.silver_folder)
-    fact = load_star(wh, silver, tag, fact_mode="overwrite")
+    load_star(wh, silver, tag, fact_mode="overwrite")
     hi = source.agg(F.max("Date_ID")).first()[0]
     if hi is not None:
         store_mark(wh, hi, tag)
-    return fact
+    return fact_table(wh)
 
 
 def refresh_result_frame(spark: SparkSession, result: RefreshResult) -> DataFrame:
