@@ -235,3 +235,24 @@ def test_replay_in_one_merge_equals_day_by_day(spark):
     assert sorted(map(tuple, plan_once.collect())) == sorted(map(tuple, plan_daily.collect()))
     assert sorted(map(tuple, plan_once.select("batch_rows", "late_rows").collect())) == [(1, 0), (1, 1), (1, 1), (2, 0)]
     assert _by_business_key(merged) == _by_business_key(daily)
+
+
+def test_landing_to_star_matches_sql_over_the_enlarged_source(spark, tmp_path):
+    from dimloom.functions.sales import SOURCE_COLUMNS
+    from dimloom.plans.warehouse_sql import FACT_SALES_MERGE
+    from dimloom.sources.csv_lines import parse_landed_lines
+    from tests.conftest import duck
+
+    folder = data_folder("odd")
+    fact = catalog.landing_to_star(spark, folder)
+    accepted = parse_landed_lines(tables.csv_lines(spark, folder)).accepted
+    appended = str(tmp_path / "appended")
+    accepted.select(*SOURCE_COLUMNS, "loaded_at").write.parquet(appended)
+    con = duck(folder)
+    con.execute(
+        "CREATE OR REPLACE VIEW source_car_data AS "
+        f"SELECT * FROM read_parquet('{tables.table_path(folder, tables.SOURCE)}') "
+        f"UNION ALL SELECT * FROM read_parquet('{appended}/*.parquet')"
+    )
+    expected = con.execute(FACT_SALES_MERGE).fetchall()
+    assert_same_rows([tuple(r) for r in fact.collect()], expected)
