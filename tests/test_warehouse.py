@@ -256,3 +256,18 @@ def test_landing_to_star_matches_sql_over_the_enlarged_source(spark, tmp_path):
     )
     expected = con.execute(FACT_SALES_MERGE).fetchall()
     assert_same_rows([tuple(r) for r in fact.collect()], expected)
+
+
+def test_land_twice_lands_nothing_the_second_time(spark):
+    folder = data_folder("odd")
+    wh = catalog.warehouse_for(spark, folder, "land-twice")
+    source = tables.source(spark, folder)
+    first = wh_jobs.incremental_land(wh, source)
+    assert first.changed and first.rows_landed > 0 and wh.mark() == first.hi
+    versions = wh.tables.files.list_dirs(f"{wh.root}/water_table")
+    second = wh_jobs.incremental_land(wh, source)
+    assert (second.lo, second.hi, second.rows_landed, second.changed) == (first.hi, first.hi, 0, False)
+    assert wh.tables.files.list_dirs(f"{wh.root}/water_table") == versions
+    from dimloom.sources.store import tag_for
+
+    assert wh.tables.files.list_dirs(f"{wh.root}/bronze") == [tag_for(first.lo)]
