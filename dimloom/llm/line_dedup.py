@@ -2,7 +2,7 @@
 
 A line is the set of its word shingles.  Lines with equal words count once, so
 a line with any number of copies takes part in the join as one.  Shingles are
-ordered by rarity, and two lines can only be similar if they share one of
+ordered by the rarity of their words, and two lines can only be similar if they share one of
 their few rarest shingles; sizes and positions rule out further pairs before
 the sets themselves are compared.
 
@@ -11,6 +11,8 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from dimloom.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Counters for shingles; several shingles share one, which changes only their order.
+#: Counters for words; several words share one, which changes only the order of shingles.
 COUNTERS = 1 << 16
 
 
@@ -27,40 +29,50 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), " "), "")
 
 
-def _shingles(words: Column) -> Column:
-    """Distinct hashes of a line's shingles; a shorter line is one shingle."""
+def _shingles(words: Column, mark: Callable[[Column, Column], Column] = lambda shingle, first: shingle) -> Column:
+    """Distinct hashes of a line's shingles; a shorter line is one shingle.
+
+    ``mark`` may change a hash, given the number of the shingle's first word.
+    """
     last = F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+    return F.array_distinct(F.transform(
+        F.sequence(F.lit(1), last), lambda i: mark(F.xxhash64(F.slice(words, i, SHINGLE_WORDS)), i)
+    ))
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Lines with at least one word: doc, line (its number) and words."""
-    lines = docs.where(F.col(text).isNotNull()).select(
+    """All lines of all documents: doc, line (its number) and content."""
+    return docs.where(F.col(text).isNotNull()).select(
         F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("line", "content")
     )
-    return lines.select("doc", "line", _words(F.col("content")).alias("words")).where(F.size("words") > 0)
 
 
-def _rarity(lines: DataFrame) -> bytes:
-    """How often shingles stand in all lines: a byte for each counter, on a logarithmic scale."""
-    counts = (
-        lines.select(F.explode(_shingles(F.col("words"))).alias("shingle"))
-        .groupBy(F.pmod("shingle", F.lit(COUNTERS)).cast("int").alias("counter")).count()
-    )
-    scale = bytearray(COUNTERS)
-    for row in counts.select("counter", F.least(F.lit(255), F.floor(4 * F.log2("count"))).alias("step")).collect():
-        scale[row["counter"]] = row["step"]
-    return bytes(scale)
-
-
-def _first_lines(lines: DataFrame, rarity: bytes) -> DataFrame:
-    """The first of all lines with the same words, with its size and rarest shingles."""
-    shingles = _shingles(F.col("words"))
-    ranked = F.array_sort(F.transform(shingles, lambda s: F.struct(
-        F.substring(F.lit(rarity), F.pmod(s, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).alias("count"), s.alias("shingle")
-    )))
-    sized = lines.select(
-        "doc", "line", F.unhex(F.md5(F.array_join("words", " "))).alias("content"), ranked["shingle"].alias("ranked")
+def _rarity(lines: DataFrame) -> Column:
+    """How often words stand in all lines: a step for each counter, on a logarithmic scale.
+
+    Reads one row for each counter, whatever the number of lines.
+    """
+    words = lines.select(F.explode(F.split(F.lower("content"), " ")).alias("word"))
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).cast("int").alias("counter")).count()
+    steps = ["0"] * COUNTERS
+    for row in counts.select("counter", F.least(F.lit(127), F.floor(3 * F.log2("count"))).alias("step")).collect():
+        steps[row["counter"]] = str(row["step"])
+    return F.split(F.lit(",".join(steps)), ",").cast("array<bigint>")
+
+
+def _first_lines(lines: DataFrame, rarity: Column) -> DataFrame:
+    """The first of all lines with the same words, with its size and rarest shingles.
+
+    No shingle is more frequent than its first word, so shingles are ordered
+    by that word's count, and then by their hash.
+    """
+    def ranked(shingle: Column, first: Column) -> Column:
+        counter = F.pmod(F.xxhash64(F.get("words", first - 1)), F.lit(COUNTERS)).cast("int")
+        return F.shiftleft(F.get(rarity, counter), 56).bitwiseOR(F.shiftrightunsigned(shingle, 8))
+
+    sized = lines.select("doc", "line", _words(F.col("content")).alias("words")).where(F.size("words") > 0).select(
+        "doc", "line", F.unhex(F.md5(F.array_join("words", " "))).alias("content"),
+        F.sort_array(_shingles(F.col("words"), ranked)).alias("ranked"),
     ).withColumn("size", F.size("ranked"))
     prefix = F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-9).cast("int") + 1
     first = F.min(F.struct("doc", "line", "size", F.slice("ranked", F.lit(1), prefix).alias("prefix")))
@@ -86,12 +98,12 @@ def _candidates(first: DataFrame) -> DataFrame:
 def _similar(lines: DataFrame, candidates: DataFrame) -> DataFrame:
     """Later lines (doc, line) of the pairs whose sets are similar enough."""
     asked = candidates.select(F.explode(F.array("earlier", "later")).alias("at")).select("at.*").distinct()
-    sets = stored(
+    sets = (
         lines.join(asked, ["doc", "line"], "left_semi")
-        .groupBy(F.struct("doc", "line").alias("at")).agg(F.first("words").alias("words"))
-        .select("at", _shingles(F.col("words")).alias("shingles")),
-        "line-sets",
+        .groupBy(F.struct("doc", "line").alias("at")).agg(F.first("content").alias("content"))
+        .select("at", _shingles(_words(F.col("content"))).alias("shingles"))
     )
+    sets = stored(sets, "line-sets")
     one = sets.select(F.col("at").alias("earlier"), F.col("shingles").alias("a"))
     other = sets.select(F.col("at").alias("later"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
