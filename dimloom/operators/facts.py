@@ -13,21 +13,19 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.sales import FACT_COLUMNS, FACT_KEYS
 from dimloom.operators.dimensions import Dimension, key_lookup
-from dimloom.operators.joins import sized_broadcast
 
 
 def star_join(silver: DataFrame, dims: list[tuple[Dimension, DataFrame]]) -> DataFrame:
     """One fact row per silver row, business keys replaced by surrogate keys.
 
-    Each lookup is one row per business key; it is broadcast when its size
-    is checked to be small, otherwise the join shuffles on the key and
-    adaptive execution splits skewed keys.
+    Each lookup is one row per business key.  Adaptive execution broadcasts
+    those that turn out small and splits skewed keys of the others.
     """
     rows = silver.select(
         *[d.business_key for d, _ in dims], "Revenue", "Units_Sold", "RevperUnits"
     )
     for dim, loaded in dims:
-        rows = rows.join(sized_broadcast(key_lookup(dim, loaded)), dim.business_key, "left")
+        rows = rows.join(key_lookup(dim, loaded), dim.business_key, "left")
     return rows.select(*FACT_COLUMNS)
 
 
@@ -45,7 +43,5 @@ def merge_facts(stored: DataFrame | None, new_rows: DataFrame, extra: tuple[str,
         & F.col(FACT_KEYS[2]).isNotNull()
         & F.col(FACT_KEYS[3]).isNotNull()
     ).select(*FACT_KEYS).distinct()
-    # The batch's key set is small next to the stored fact; broadcasting it
-    # turns the anti join into a map-only pass over the stored rows.
-    kept = stored.join(sized_broadcast(matched), FACT_KEYS, "left_anti")
+    kept = stored.join(matched, FACT_KEYS, "left_anti")
     return kept.select(*columns).unionByName(new_rows.select(*columns))

@@ -15,28 +15,17 @@ from pyspark.sql import functions as F
 from dimloom.session import checkpoint_root
 
 
-# Up to this many rows are numbered by one window in a single task; the
-# count is checked first, so the bound holds.
-SINGLE_TASK_MAX_ROWS = 200_000
-
-
 def dense_keys(
     df: DataFrame,
     order_by: list[str],
     key: str,
     start: int = 1,
     partitions: int | None = None,
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Add ``key`` = ``start`` + 0-based rank of each row in ``order_by`` order.
 
     Rows must be distinct on ``order_by`` for the keys to be deterministic.
-    A set of at most ``single_task_max_rows`` rows (checked by a count) is
-    numbered by one window; larger sets are range-partitioned.
     """
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    if partitions is None and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
-        return df.withColumn(key, F.lit(start) - 1 + F.row_number().over(Window.orderBy(*order)))
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.operators.joins import sized_broadcast
 from dimloom.session import checkpoint_root
 
 ACCURACY = 10_000
@@ -57,7 +56,7 @@ def kth_smallest(df: DataFrame, groups: list[str], value: str, q: float, out: st
         )
         .checkpoint(eager=True)
     )
-    joined = rows.alias("r").join(sized_broadcast(sketch).alias("s"), _null_safe_on("r", "s", groups)).select(
+    joined = rows.alias("r").join(sketch.alias("s"), _null_safe_on("r", "s", groups)).select(
         *[F.col(f"r.{g}").alias(g) for g in groups], F.col(f"r.{value}").alias(value), "_k", "_lo", "_hi"
     )
     # Rows below and inside the bracket, per group: is the rank covered?
@@ -75,7 +74,7 @@ def kth_smallest(df: DataFrame, groups: list[str], value: str, q: float, out: st
     )
     candidates = (
         joined.alias("j")
-        .join(sized_broadcast(stats.select(*groups, "_below", "_covered")).alias("t"), _null_safe_on("j", "t", groups))
+        .join(stats.select(*groups, "_below", "_covered").alias("t"), _null_safe_on("j", "t", groups))
         .where(~F.col("t._covered") | F.col(f"j.{value}").between(F.col("j._lo"), F.col("j._hi")))
         .select(
             *[F.col(f"j.{g}").alias(g) for g in groups],

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.sales import model_category
-from dimloom.operators.joins import sized_broadcast
 from dimloom.operators.quantiles import kth_smallest
 
 SOURCE_ALL = [
@@ -27,7 +26,7 @@ def approx_dealers_per_branch(sales: DataFrame, rsd: float = 0.01, exact_below:
     small = est.where(F.col("_est") < exact_below).select("Branch_ID")
     exact = (
         rows.where(F.col("Dealer_ID").isNotNull())
-        .join(sized_broadcast(small), "Branch_ID", "left_semi")
+        .join(small, "Branch_ID", "left_semi")
         .select("Branch_ID", "Dealer_ID")
         .distinct()
         .groupBy("Branch_ID")
@@ -96,12 +95,12 @@ def revenue_outlier_sales(sales: DataFrame, threshold: float = 5.0) -> DataFrame
     """
     rows = _rev_per_unit(sales.where(F.col("Model_ID").isNotNull()))
     med = kth_smallest(rows, ["Model_ID"], "_x", 0.5, "model_median")
-    with_med = rows.join(sized_broadcast(med), "Model_ID").withColumn(
+    with_med = rows.join(med, "Model_ID").withColumn(
         "_d", F.abs(F.col("_x") - F.col("model_median"))
     )
     mad = kth_smallest(with_med, ["Model_ID"], "_d", 0.5, "_mad")
     return (
-        with_med.join(sized_broadcast(mad), "Model_ID")
+        with_med.join(mad, "Model_ID")
         .where((F.col("_mad") > 0) & (F.col("_d") > F.lit(threshold) * F.col("_mad")))
         .select(
             *SOURCE_ALL,
@@ -112,12 +111,11 @@ def revenue_outlier_sales(sales: DataFrame, threshold: float = 5.0) -> DataFrame
     )
 
 
-def branch_units_forecast(sales: DataFrame, history_months: int = 12) -> DataFrame:
+def branch_units_forecast(sales: DataFrame) -> DataFrame:
     """Next month's units per branch from a linear trend.
 
-    The history is the ``history_months`` calendar months ending with the
-    latest month in the source; a branch's month without sales counts as
-    0.  Per branch a least-squares line over (month index, units) is
+    A branch's history runs from its first month with sales to the latest
+    month in the source; a month without sales in between counts as 0.  Per branch a least-squares line over (month index, units) is
     extended one month ahead, floored at 0.  Columns: Branch_ID,
     forecast_year, forecast_month, forecast_units, last_units (units in the
     latest month), mean_units (mean over the history), trend (units per
@@ -134,14 +132,13 @@ def branch_units_forecast(sales: DataFrame, history_months: int = 12) -> DataFra
             "Branch_ID string, forecast_year int, forecast_month int, forecast_units double, "
             "last_units bigint, mean_units double, trend double",
         )
-    first = last - history_months + 1
     # One row per branch and history month, made by exploding a sequence.
     grid = (
-        monthly.select("Branch_ID")
-        .distinct()
-        .select("Branch_ID", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_t"))
+        monthly.groupBy("Branch_ID")
+        .agg(F.min("_t").alias("_first"))
+        .select("Branch_ID", F.explode(F.sequence(F.col("_first"), F.lit(last))).alias("_t"))
     )
-    series = grid.join(monthly.where(F.col("_t") >= first), ["Branch_ID", "_t"], "left").withColumn(
+    series = grid.join(monthly, ["Branch_ID", "_t"], "left").withColumn(
         "_units", F.coalesce(F.col("_units"), F.lit(0)).cast("double")
     )
     fit = series.groupBy("Branch_ID").agg(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.sales import FACT_COLUMNS, SOURCE_COLUMNS, model_category
 from dimloom.operators.dimensions import SALES_DIMENSIONS, Dimension
-from dimloom.operators.joins import sized_broadcast
 
 SOURCE_ALL = SOURCE_COLUMNS + ["loaded_at"]
 
@@ -195,7 +194,7 @@ def fact_orphan_keys(fact: DataFrame, stores: dict[str, DataFrame]) -> DataFrame
     flagged = fact
     for dim in SALES_DIMENSIONS:
         known = stores[dim.table].select(dim.key).distinct().withColumn(f"_known_{dim.key}", F.lit(True))
-        flagged = flagged.join(sized_broadcast(known), dim.key, "left")
+        flagged = flagged.join(known, dim.key, "left")
     aggs = []
     for dim in SALES_DIMENSIONS:
         k = dim.key
@@ -266,7 +265,7 @@ def replay_missed_rows(sales: DataFrame) -> DataFrame:
     marks = marks_by_load_day(sales).select("load_day", "lo")
     return (
         sales.withColumn("load_day", load_day(F.col("loaded_at")))
-        .join(sized_broadcast(marks), "load_day")
+        .join(marks, "load_day")
         .where(F.col("Date_ID").isNotNull() & (F.col("Date_ID") <= F.col("lo")))
         .select(*SOURCE_ALL)
     )
@@ -310,6 +309,6 @@ def star_denormalized(fact: DataFrame, stores: dict[str, DataFrame]) -> DataFram
     for dim in SALES_DIMENSIONS:
         cols = [dim.business_key, *dim.attributes]
         lookup = stores[dim.table].select(dim.key, *cols)
-        out = out.join(sized_broadcast(lookup), dim.key, "left")
+        out = out.join(lookup, dim.key, "left")
         extra += cols
     return out.select(*FACT_COLUMNS, *extra)

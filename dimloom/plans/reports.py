@@ -88,10 +88,20 @@ def _units(sales: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def dealer_rank_within_branch(sales: DataFrame) -> DataFrame:
-    """Rank of each dealer's units within its branch; ties share a rank."""
+    """Rank of each dealer's units within its branch; ties share a rank.
+
+    Only the distinct totals of a branch are ordered, each with its number of
+    dealers, so a branch with very many dealers is not sorted whole.
+    """
     units = _units(sales, ["Branch_ID", "Dealer_ID"])
-    order = Window.partitionBy("Branch_ID").orderBy(F.col("units").desc())
-    return units.withColumn("rank", F.rank().over(order)).select("Branch_ID", "Dealer_ID", "units", "rank")
+    before = Window.partitionBy("Branch_ID").orderBy(F.desc("units")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = units.groupBy("Branch_ID", "units").count()
+    ranks = totals.select(
+        F.col("Branch_ID").alias("_branch"), F.col("units").alias("_units"),
+        (1 + F.coalesce(F.sum("count").over(before), F.lit(0))).cast("int").alias("rank"),
+    )
+    same = F.col("Branch_ID").eqNullSafe(F.col("_branch")) & (F.col("units") == F.col("_units"))
+    return units.join(ranks, same).select("Branch_ID", "Dealer_ID", "units", "rank")
 
 
 def branch_running_units(sales: DataFrame) -> DataFrame:

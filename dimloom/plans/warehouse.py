@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,6 @@ from dimloom.operators.dimensions import (
 )
 from dimloom.operators.facts import merge_facts, star_join
 from dimloom.operators.incremental import Batch, cursor_range, extract, read_mark
-from dimloom.operators.joins import sized_broadcast, spread
 from dimloom.plans.quality import load_day, marks_by_load_day
 from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
 from dimloom.sources.store import TableStore, tag_for
@@ -96,7 +95,7 @@ def _notify(hook: WriteHook | None, step: str) -> None:
 def land(wh: Warehouse, batch: Batch, on_write: WriteHook | None = None) -> DataFrame:
     """Write the batch unchanged to its bronze folder and read it back."""
     folder = wh.bronze_folder(batch.lo)
-    spread(batch.rows).write.mode("overwrite").parquet(folder)
+    batch.rows.write.mode("overwrite").parquet(folder)
     _notify(on_write, "bronze")
     return wh.spark.read.parquet(folder)
 
@@ -120,11 +119,12 @@ def load_dimensions(
     tag: str,
     on_write: WriteHook | None = None,
     change_logs: bool = True,
+    keep_stored: bool = True,
 ) -> dict[str, tuple[DimensionLoad, DataFrame]]:
     """Load the four dimensions from silver; returns each load and its table."""
     out = {}
     for dim in SALES_DIMENSIONS:
-        stored = wh.tables.read(dim.table, excluding_tag=tag)
+        stored = wh.tables.read(dim.table, excluding_tag=tag) if keep_stored else None
         load = load_dimension(dim, stored, silver)
         written = wh.tables.write(dim.table, load.merged, tag)
         if change_logs and dim.attributes:
@@ -140,11 +140,15 @@ def load_star(
     tag: str,
     fact_mode: str = "merge",
     on_write: WriteHook | None = None,
+    keep_members: bool = True,
 ) -> None:
-    """Dimensions first, then the fact, merged or rebuilt from the batch."""
+    """Dimensions first, then the fact, merged or rebuilt from the batch.
+
+    Without ``keep_members`` the dimensions hold the batch's members only.
+    """
     if fact_mode not in ("merge", "overwrite"):
         raise ValueError(f"fact_mode must be 'merge' or 'overwrite', not {fact_mode!r}")
-    loaded = load_dimensions(wh, silver, tag, on_write)
+    loaded = load_dimensions(wh, silver, tag, on_write, keep_stored=keep_members)
     # The batch's fact rows are staged once: the upsert needs both their key
     # set and the rows themselves, and the four lookups should run once.
     staged = f"{wh.root}/fact_staging/{tag}"
@@ -156,23 +160,27 @@ def load_star(
 
 # The fact table ---------------------------------------------------------------
 #
-# The fact is one Parquet table partitioned by dim_date_key.  A batch's rows
-# carry the date keys of its own day cursors, and a stored row can only be
-# replaced by a new row with the same four keys, so a merge touches only the
-# partitions of the batch's date keys: it reads those (pruned by the
-# partition filter), replaces matched rows, and overwrites just those
-# partitions (dynamic partition overwrite).  Every other partition is left
+# The fact is one Parquet table partitioned by blocks of consecutive date keys.
+# A batch's rows carry the date keys of its own day cursors, and a stored row
+# can only be replaced by a new row with the same four keys, so a merge touches
+# only the blocks of the batch's date keys: it reads those, replaces matched
+# rows, and overwrites just those partitions (dynamic partition overwrite).  Every other partition is left
 # as it is.  Rows carry the tag of the batch that wrote them, so a rerun of a
 # stopped batch replaces its own earlier rows instead of adding them twice.
 
-FACT_PARTITION = "dim_date_key"
+FACT_PARTITION = "_date_block"
+# Date keys in one block, as a power of two.
+DATE_BLOCK_BITS = 6
 BATCH_TAG = "_batch"
 FACT_STORAGE_SCHEMA = (
     "Revenue bigint, Units_Sold bigint, RevperUnits double, dim_branch_key bigint, "
-    "dim_dealer_key bigint, dim_model_key bigint, _batch string, dim_date_key bigint"
+    "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, _batch string, _date_block bigint"
 )
-# Beyond this many date keys in one batch the merge rewrites every partition.
-PRUNED_MERGE_MAX_KEYS = 100_000
+
+
+def date_block(date_key: Column) -> Column:
+    """The partition of a date key; rows without one have their own."""
+    return F.coalesce(F.shiftright(date_key, DATE_BLOCK_BITS), F.lit(-1).cast("bigint"))
 
 
 def _fact_folder(wh: Warehouse) -> str:
@@ -201,7 +209,8 @@ def fact_table(wh: Warehouse) -> DataFrame:
 def _write_partitions(df: DataFrame, folder: str, dynamic: bool) -> None:
     # Rebalance on the partition column: few files per partition, and
     # adaptive execution splits a date holding a large share of the rows.
-    writer = df.hint("rebalance", FACT_PARTITION).write.mode("overwrite").partitionBy(FACT_PARTITION)
+    blocks = df.withColumn(FACT_PARTITION, date_block(F.col("dim_date_key")))
+    writer = blocks.hint("rebalance", FACT_PARTITION).write.mode("overwrite").partitionBy(FACT_PARTITION)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder)
@@ -217,14 +226,8 @@ def write_fact(wh: Warehouse, new_rows: DataFrame, tag: str, mode: str = "merge"
         stored = read_fact(wh) if mode == "merge" else None
         _write_partitions(merge_facts(stored, tagged, (BATCH_TAG,)).select(*columns), folder, dynamic=False)
     else:
-        stored = read_fact(wh)
-        dates = tagged.select(FACT_PARTITION).distinct()
-        if dates.limit(PRUNED_MERGE_MAX_KEYS + 1).count() <= PRUNED_MERGE_MAX_KEYS:
-            keys = [r[0] for r in dates.collect()]
-            touched = F.col(FACT_PARTITION).isin([k for k in keys if k is not None])
-            if None in keys:
-                touched = touched | F.col(FACT_PARTITION).isNull()
-            stored = stored.where(touched)
+        touched = tagged.select(date_block(F.col("dim_date_key")).alias(FACT_PARTITION)).distinct()
+        stored = read_fact(wh).join(touched, FACT_PARTITION, "left_semi")
         stored = stored.where(~F.col(BATCH_TAG).eqNullSafe(F.lit(tag)))
         _write_partitions(merge_facts(stored, tagged, (BATCH_TAG,)).select(*columns), folder, dynamic=True)
     wh.tables.register(FACT_TABLE, folder, partitioned=True)
@@ -265,15 +268,15 @@ def incremental_land(wh: Warehouse, source: DataFrame, on_write: WriteHook | Non
 def full_rebuild(wh: Warehouse, source: DataFrame) -> DataFrame:
     """Build the whole star from every source row, as one batch.
 
-    ``wh`` should be empty: stored tables and the mark are ignored.  Rows
+    Stored tables and the mark are replaced, whatever they hold.  Rows
     with a NULL cursor are included too.  The mark becomes the greatest
     cursor.  Returns the fact.
     """
 
     tag = "rebuild"
-    silver_columns(spread(source)).write.mode("overwrite").parquet(wh.silver_folder)
+    silver_columns(source).write.mode("overwrite").parquet(wh.silver_folder)
     silver = wh.spark.read.parquet(wh.silver_folder)
-    load_star(wh, silver, tag, fact_mode="overwrite")
+    load_star(wh, silver, tag, fact_mode="overwrite", keep_members=False)
     hi = source.agg(F.max("Date_ID")).first()[0]
     if hi is not None:
         store_mark(wh, hi, tag)
@@ -369,7 +372,7 @@ def reconcile_batch(wh: Warehouse, source: DataFrame, lo: str | None, hi: str |
         fact_table(wh)
         .groupBy("dim_date_key")
         .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("Revenue").alias("fact_revenue"))
-        .join(sized_broadcast(dates), "dim_date_key")
+        .join(dates, "dim_date_key")
     )
     return per_day.join(fact, "Date_ID", "left").select(
         "Date_ID",
@@ -392,7 +395,7 @@ def replay_plan(source: DataFrame, start_mark: str | None) -> DataFrame:
     marks = marks_by_load_day(source, start_mark)
     counted = (
         source.withColumn("load_day", load_day(F.col("loaded_at")))
-        .join(sized_broadcast(marks), "load_day")
+        .join(marks, "load_day")
         .groupBy("load_day")
         .agg(
             F.first("lo").alias("lo"),
@@ -432,7 +435,7 @@ def replay_by_load_day(wh: Warehouse, source: DataFrame, day_by_day: bool = Fals
     if rows["n"]:
         lo = wh.mark()
         with_marks = source.withColumn("load_day", load_day(F.col("loaded_at"))).join(
-            sized_broadcast(plan.select("load_day", F.col("lo").alias("_day_lo"))), "load_day"
+            plan.select("load_day", F.col("lo").alias("_day_lo")), "load_day"
         )
         loaded = with_marks.where(
             F.col("Date_ID").isNotNull() & (F.col("_day_lo").isNull() | (F.col("Date_ID") > F.col("_day_lo")))

@@ -14,14 +14,15 @@ number is an optional sign, digits and an optional fraction, truncated
 toward zero.
 
 A data line is rejected, with the first failing reason, when
+``no_header``: the first line of its file is missing;
 ``field_count``: its field count differs from the header's;
 ``bad_number``: a numeric field holds other non-empty text;
 ``bad_date_id``: a non-empty Date_ID is not ``DT`` and five digits.
 
 Everything runs as built-in expressions inside the JVM.  Headers (one row
-per file) are joined to the data lines by file name, broadcast when their
-count is checked to be small, so a file with a huge share of the lines
-never becomes one hot shuffle partition.
+per file) are joined to the data lines by file name; adaptive execution
+broadcasts them while they are small and splits a file with a huge share of
+the lines otherwise.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.sales import SOURCE_SCHEMA
-from dimloom.operators.joins import sized_broadcast, spread
 
 # The header of a file in the standard column order.
 STANDARD_HEADER = (
@@ -42,12 +42,13 @@ STANDARD_HEADER = (
 
 # One field, preceded by its separating comma: a quoted field that ends at a
 # field boundary, or any run of non-comma characters.
-_FIELD = r'(?s),("(?:[^"\\]|\\.)*"(?=,|\z)|[^,]*)'
+# Possessive loops keep the matcher's stack flat however long a field is.
+_FIELD = r'(?s),("[^"\\]*+(?:\\.[^"\\]*+)*+"(?=,|\z)|[^,]*+)'
 _ESCAPE = r'\\(["\\])'
 _NUMBER_WHOLE = r"^([+-]?[0-9]+)(?:\.[0-9]+)?\z"
 _DATE_ID = r"^DT[0-9]{5}\z"
 
-REJECT_REASONS = ("field_count", "bad_number", "bad_date_id")
+REJECT_REASONS = ("no_header", "field_count", "bad_number", "bad_date_id")
 _NUMERIC = {f.name: f.dataType.simpleString() for f in SOURCE_SCHEMA.fields if f.dataType.simpleString() in ("bigint", "int")}
 
 
@@ -133,10 +134,10 @@ def parse_landed_lines(lines: DataFrame) -> ParsedLines:
     # Fields are split and unquoted below the join, once per line; above it
     # each column only picks its element, which keeps the typing
     # expressions small enough for whole-stage code generation.
-    data = spread(cleaned.where((F.col("line_no") > 1) & (F.col("text") != ""))).select(
+    data = cleaned.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
         "file_name", "line_no", "line", "landed_at", split_fields(F.col("text")).alias("_fields")
     )
-    data = data.join(sized_broadcast(headers), "file_name")
+    data = data.join(headers, "file_name", "left")
 
     def field(name: str) -> Column:
         pos = F.col(f"_pos_{name}")
@@ -153,7 +154,8 @@ def parse_landed_lines(lines: DataFrame) -> ParsedLines:
             typed[f.name] = field(f.name)
     bad_date = typed["Date_ID"].isNotNull() & ~typed["Date_ID"].rlike(_DATE_ID)
     reason = (
-        F.when(F.size("_fields") != F.col("_header_size"), "field_count")
+        F.when(F.col("_header_size").isNull(), "no_header")
+        .when(F.size("_fields") != F.col("_header_size"), "field_count")
         .when(bad_number, "bad_number")
         .when(bad_date, "bad_date_id")
     )

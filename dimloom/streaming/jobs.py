@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from dimloom.functions.sales import SOURCE_COLUMNS, silver_columns
 from dimloom.operators.dimensions import SALES_DIMENSIONS, Dimension
 from dimloom.operators.facts import star_join
-from dimloom.operators.joins import sized_broadcast
 from dimloom.operators.keys import dense_keys, next_key
 from dimloom.operators.running import running_max_before
 from dimloom.plans.quality import sale_date
-from dimloom.plans.warehouse import MARK_SCHEMA, MARK_TABLE, Warehouse
+from dimloom.plans.warehouse import MARK_SCHEMA, MARK_TABLE, SOURCE_TABLE, Warehouse
 from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
 
 SOURCE_ALL = SOURCE_COLUMNS + ["loaded_at"]
@@ -41,7 +40,9 @@ def csv_to_source(lines: DataFrame, wh: Warehouse, checkpoint: str, trigger: dic
 
     Each micro-batch must hold whole files (the header travels with its
     lines), which a file source delivering one landed file per input file
-    gives.  Accepted rows keep their file name and line number.
+    gives; lines that arrive without their header are quarantined.  Accepted
+    rows are appended to the source table, and kept with their file name and
+    line number.  An increment that runs again replaces its own rows.
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
@@ -50,6 +51,8 @@ def csv_to_source(lines: DataFrame, wh: Warehouse, checkpoint: str, trigger: dic
         parsed = ParsedLines(wh.spark.read.parquet(staged))
         parsed.rejected.write.mode("overwrite").parquet(_part(wh, "quarantine", epoch))
         parsed.accepted.write.mode("overwrite").parquet(_part(wh, "accepted", epoch))
+        accepted = wh.spark.read.parquet(_part(wh, "accepted", epoch))
+        accepted.select(*SOURCE_ALL).write.mode("overwrite").parquet(_part(wh, SOURCE_TABLE, epoch))
 
     return _start(lines, checkpoint, batch, trigger)
 
@@ -177,7 +180,7 @@ def late_row_alerts(source: DataFrame, wh: Warehouse, checkpoint: str, trigger:
             "loaded_at", F.greatest(F.lit(before).cast("string"), F.col("_earlier")).alias("mark_before")
         )
         alerts = (
-            df.join(sized_broadcast(marks), "loaded_at")
+            df.join(marks, "loaded_at")
             .where(F.col("Date_ID").isNotNull() & F.col("mark_before").isNotNull() & (F.col("Date_ID") <= F.col("mark_before")))
             .select(*SOURCE_ALL, "mark_before")
         )
@@ -237,7 +240,7 @@ def branch_daily_revenue(
             "arrival_clock", wh.spark.createDataFrame([(clock,)], "clock timestamp_ntz"), tag
         )
         closed_before = wh.tables.read("closed_days", excluding_tag=tag)
-        due = report.where(F.date_add(F.col("sale_date"), allowance_days).cast("timestamp_ntz") <= F.lit(clock))
+        due = report.where(F.date_add(F.col("sale_date"), allowance_days).cast("timestamp_ntz") <= F.lit(str(clock)).cast("timestamp_ntz"))
         if closed_before is not None:
             due = due.join(closed_before.select(*keys), keys, "left_anti").unionByName(closed_before)
         wh.tables.write("closed_days", due, tag)

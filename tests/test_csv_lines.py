@@ -62,6 +62,20 @@ def test_quoting_numbers_and_rejects(spark):
     assert rejected == {6: "bad_number", 7: "bad_date_id", 8: "field_count", 9: "field_count"}
 
 
+@pytest.mark.parametrize("value", ["x" * 100_000, '\\"' * 100_000, "a\\\\," * 50_000, ","], ids=["plain", "quotes", "mixed", "comma"])
+def test_long_quoted_fields_stay_whole(spark, value):
+    line = f'B1,D1,Ax-M1,100,2,DT00001,1,1,2021,North,"{value}",Ax'
+    [row] = parse_landed_lines(lines_frame(spark, {"a.csv": [HEADER, line]})).accepted.collect()
+    assert row["DealerName"] == value.replace('\\"', '"').replace("\\\\", "\\")
+
+
+def test_lines_without_their_header_are_quarantined(spark):
+    lines = lines_frame(spark, {"a.csv": [HEADER, "B1,D1,Ax-M1,1,2,DT00001,1,1,2021,North,Lee,Ax"]})
+    parsed = parse_landed_lines(lines.where("line_no > 1"))
+    assert parsed.accepted.count() == 0
+    assert [r["reason"] for r in parsed.rejected.collect()] == ["no_header"]
+
+
 def test_header_layouts_and_retries(spark):
     files = {
         "x.csv": [HEADER, "B1,D1,Ax-M1,1,1,DT00001,1,1,2021,N,D,Ax", ""],

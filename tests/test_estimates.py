@@ -130,13 +130,13 @@ def test_forecast_matches_least_squares(spark, scale):
     rows = pdf[pdf["Branch_ID"].notna() & pdf["Year"].notna() & pdf["Month"].between(1, 12)].copy()
     rows["t"] = rows["Year"].astype(int) * 12 + rows["Month"].astype(int) - 1
     last = rows["t"].max()
-    months = np.arange(last - 11, last + 1)
     got = {r["Branch_ID"]: r for r in catalog.branch_units_forecast(spark, data_folder(scale)).collect()}
     assert set(got) == set(rows["Branch_ID"].unique())
     for b, grp in rows.groupby("Branch_ID"):
         per = grp.groupby("t")["Units_Sold"].sum()
+        months = np.arange(grp["t"].min(), last + 1)
         y = np.array([float(per.get(t, 0) or 0) for t in months])
-        slope, icpt = np.polyfit(months.astype(float), y, 1)
+        slope, icpt = np.polyfit(months.astype(float), y, 1) if len(months) > 1 else (0.0, y[0])
         expected = max(0.0, icpt + slope * (last + 1))
         assert math.isclose(got[b]["forecast_units"], expected, rel_tol=1e-6, abs_tol=1e-6)
         assert got[b]["forecast_year"] * 12 + got[b]["forecast_month"] - 1 == last + 1

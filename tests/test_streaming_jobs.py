@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from pathlib import Path
 
-from dimloom.plans.warehouse import Warehouse
+import pytest
+
+from dimloom.plans.warehouse import Warehouse, read_parts, read_source
 from dimloom.session import new_run_folder
 from dimloom.sources import tables
+from dimloom.sources.csv_lines import STANDARD_HEADER
 from dimloom.streaming import jobs
 from tests.conftest import data_folder
 
@@ -32,3 +37,70 @@ def test_star_upsert_registers_gold_tables_and_resumes(spark):
     branches = {tuple(r) for r in spark.table("gold_stream_check.dim_branch").collect()}
     assert branches == {("B1", "North", 1)}
     assert sorted(r["dim_branch_key"] for r in fact.collect() if r["dim_branch_key"] is not None) == [1, 1]
+
+
+def _source_rows(spark):
+    """Made-up sales, each arriving with a cursor that may be older than one seen before."""
+    schema = tables.source(spark, data_folder("odd")).schema
+    rows = [
+        (f"B{i % 3}", "D1", "Ax-M1", 10, 1, f"DT{(i * 7) % 50:05d}", 1, 1, 2024, "North", "Dee", dt.datetime(2024, 1, 1 + i // 5, i % 5))
+        for i in range(60)
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize("files", [1, 12])
+def test_late_row_alerts_do_not_depend_on_files(spark, files):
+    root = new_run_folder(spark, "late-rows")
+    source = _source_rows(spark)
+    source.orderBy("Revenue").repartition(files).write.parquet(f"{root}/landing")
+    stream = spark.readStream.schema(source.schema).parquet(f"{root}/landing")
+    wh = Warehouse(spark, f"{root}/wh")
+    jobs.late_row_alerts(stream, wh, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    seen, expected = None, []
+    for row in sorted(source.collect(), key=lambda r: r["loaded_at"]):
+        if seen and row["Date_ID"] <= seen:
+            expected.append((row["loaded_at"], row["Date_ID"], seen))
+        seen = max(seen or "", row["Date_ID"])
+    found = read_parts(wh, "alerts").select("loaded_at", "Date_ID", "mark_before").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_streamed_files_reach_the_source_table_once(spark):
+    root = new_run_folder(spark, "csv-append")
+    wh = Warehouse(spark, f"{root}/wh")
+    line = "B1,D1,Ax-M1,{},2,DT00001,1,1,2021,North,Lee,Ax"
+    schema = "file_name string, landed_at timestamp_ntz, line_no int, line string"
+    when = dt.datetime(2024, 1, 2)
+    for i in range(2):
+        lines = [(f"{i}.csv", when, 1, STANDARD_HEADER), (f"{i}.csv", when, 2, line.format(i)), (f"{i}.csv", when, 3, "bad")]
+        spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{root}/landing/inc-{i}")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/landing/inc-*")
+        jobs.csv_to_source(stream, wh, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert sorted(r["Revenue"] for r in read_source(wh).collect()) == [0, 1]
+
+    # An increment that stopped before its commit runs again and replaces its rows.
+    commits = Path(root.removeprefix("file://")) / "checkpoint" / "commits"
+    for name in ("1", ".1.crc"):
+        (commits / name).rename(commits.parent / f"stopped{name}")
+    jobs.csv_to_source(stream, wh, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert sorted(r["Revenue"] for r in read_source(wh).collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_days_close_alike_in_every_process_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        root = new_run_folder(spark, "closing")
+        schema = tables.source(spark, data_folder("odd")).schema
+        sale = lambda day, seen: ("B1", "D1", "Ax-M1", 10, 1, "DT00001", day, 1, 2024, "North", "Dee", seen)
+        rows = [sale(1, dt.datetime(2024, 1, 1)), sale(2, dt.datetime(2024, 1, 5, 23, 30))]
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/landing")
+        wh = Warehouse(spark, f"{root}/wh")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/landing")
+        jobs.branch_daily_revenue(stream, wh, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+        assert [r["sale_date"] for r in wh.table("closed_days").collect()] == [dt.date(2024, 1, 1)]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

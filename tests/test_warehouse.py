@@ -210,6 +210,17 @@ def test_two_batches_equal_one_by_business_key(spark):
     assert _by_business_key(twice) == _by_business_key(once)
 
 
+def test_full_rebuild_forgets_members_that_are_gone(spark):
+    source = tables.source(spark, data_folder("odd"))
+    used = wh_jobs.Warehouse(spark, new_run_folder(spark, "used"), seeds=tables.stored_seeds(data_folder("odd")))
+    wh_jobs.incremental_refresh(used, source)
+    part = source.where("Branch_ID <= 'BR0000003'")
+    wh_jobs.full_rebuild(used, part)
+    fresh = wh_jobs.Warehouse(spark, new_run_folder(spark, "fresh"))
+    wh_jobs.full_rebuild(fresh, part)
+    assert _by_business_key(used) == _by_business_key(fresh)
+
+
 def test_replay_in_one_merge_equals_day_by_day(spark):
     # Made-up arrivals over four load days, with late rows, a rename and NULLs.
 
