@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import bpe, decontamination, html_text, line_dedup, quality, secrets, simhash, topk, warc
+from dimloom.llm import bpe, decontamination, html_text, line_dedup, quality, secrets, simhash, suffixes, topk, warc
 
 #: Vocabulary file, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -55,6 +55,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that stand elsewhere too."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return suffixes.drop_repeated_passages(docs).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document's token ids and decoded text."""
     path = vocabulary_path()

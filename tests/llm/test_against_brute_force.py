@@ -13,7 +13,7 @@ import pytest
 import xxhash
 
 from dimloom.llm import (
-    bpe, decontamination, html_text, line_dedup, quality, queries, secrets, simhash, topk, warc,
+    bpe, decontamination, html_text, line_dedup, quality, queries, secrets, simhash, suffixes, topk, warc,
 )
 from pyspark.sql import functions as F
 
@@ -248,3 +248,29 @@ def test_quality_on_held_out_documents(spark):
     model = quality.fit([("good text here", 1), ("BAD!! BAD!!", 0)] * 20)
     scores = odd_docs(spark).select(quality.score(F.col("text"), model).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scores)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_suffix_array(seed):
+    rng = np.random.default_rng(seed)
+    for n in [*range(1, 40), 500]:
+        text = rng.integers(1, rng.choice([2, 3, 9, 10 ** 7]), n)
+        assert suffixes.suffix_array(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
+
+
+def test_repeated_passages(spark, monkeypatch):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    shared = [text(n) for n in (150, 190, 230, 700)]
+    texts = [text(rng.randrange(300)) + rng.choice(shared) + text(rng.randrange(90)) + rng.choice(shared) for _ in range(40)]
+    texts += [None, "", "ab" * 130, "x" * 199, "y" * 201, texts[0], texts[0], "é" * 99 + "x" * 3]
+    places = Counter(r[i:i + 200] for r in ((t or "").encode() for t in texts) for i in range(len(r) - 199))
+    monkeypatch.setattr(suffixes, "_STRETCH", 333)
+    frame = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").repartition(3)
+    rows = {r.doc_id: r for r in suffixes.drop_repeated_passages(frame).collect()}
+    assert len(rows) == len(texts)
+    for i, t in enumerate(texts):
+        raw = (t or "").encode()
+        gone = {at + j for at in range(len(raw) - 199) if places[raw[at:at + 200]] > 1 for j in range(200)}
+        assert rows[i].kept == bytes(b for j, b in enumerate(raw) if j not in gone)
+        assert {j for s in rows[i].removed for j in range(s.start, s.stop)} == gone and rows[i].n_bytes == len(raw)
