@@ -79,20 +79,36 @@ def _first_lines(lines: DataFrame, rarity: Column) -> DataFrame:
     return sized.groupBy("content").agg(first.alias("first")).select("first.*")
 
 
-def _candidates(first: DataFrame) -> DataFrame:
-    """Pairs of an earlier and a later line that may be similar."""
-    def side(name: str) -> DataFrame:
-        return first.select(
-            F.struct("doc", "line").alias(name), F.col("size").alias(f"{name}_size"),
-            F.posexplode("prefix").alias(f"{name}_at", "shingle"),
-        )
-
-    sizes = F.col("earlier_size"), F.col("later_size")
-    left = F.least(sizes[0] - F.col("earlier_at"), sizes[1] - F.col("later_at"))
+def _postings(first: DataFrame) -> DataFrame:
+    """One row for each line and each of its rarest shingles."""
+    return first.select(
+        F.posexplode("prefix").alias("at", "shingle"), F.struct("doc", "line").alias("own"), "size"
+    )
+
+
+def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Pairs of an earlier and a later line that share a rare shingle and may be similar."""
+    a, b = (side.select("shingle", F.struct("own", "size", "at").alias(name)) for side, name in ((earlier, "a"), (later, "b")))
+    sizes = F.col("a.size"), F.col("b.size")
+    left = F.least(sizes[0] - F.col("a.at"), sizes[1] - F.col("b.at"))
     needed = SIMILARITY / (1 + SIMILARITY) * (sizes[0] + sizes[1]) - 1e-9
     possible = (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes) - 1e-9) & (left >= needed)
-    pairs = side("earlier").join(side("later"), "shingle").where((F.col("earlier") < F.col("later")) & possible)
-    return pairs.select("earlier", "later").distinct()
+    pairs = a.join(b, "shingle").where((F.col("a.own") < F.col("b.own")) & possible)
+    return pairs.select(F.col("a.own").alias("earlier"), F.col("b.own").alias("later")).distinct()
+
+
+def _repeats(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """Lines (doc, line) that are similar to an earlier one.
+
+    In a large group of similar lines nearly all are similar to one of the
+    first that hold their shingles.  So every line is compared with those
+    first, and only lines that match none of them with all earlier ones.
+    """
+    postings = _postings(first)
+    heads = postings.groupBy("shingle").agg(F.min(F.struct("own", "size", "at")).alias("head")).select("shingle", "head.*")
+    found = stored(_similar(lines, stored(_candidates(heads, postings), "line-pairs")), "repeated-lines")
+    rest = _postings(first.join(found, ["doc", "line"], "left_anti"))
+    return found.union(_similar(lines, stored(_candidates(postings, rest), "line-pairs")))
 
 
 def _similar(lines: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -126,8 +142,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     known = docs.where(F.col(id_column).isNotNull())
     lines = _lines(known, id_column, text)
     first = stored(_first_lines(lines, _rarity(lines)), "first-lines")
-    candidates = stored(_candidates(first), "line-pairs")
-    left = first.select("doc", "line").join(_similar(lines, candidates), ["doc", "line"], "left_anti")
+    left = first.select("doc", "line").join(_repeats(lines, first), ["doc", "line"], "left_anti")
     numbers = left.groupBy("doc").agg(F.array_sort(F.collect_list("line")).alias("_numbers"))
 
     rows = docs.join(numbers.withColumnRenamed("doc", "_doc"), F.col(id_column) == F.col("_doc"), "left")
