@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Counters for words; several words share one, which changes only the order of shingles.
 COUNTERS = 1 << 16
+#: What is known of a line at each of its rarest shingles.
+POSTING = ["own", "size", "at", "last", "taken"]
 #: Odd multipliers of the hashes.
 _BYTE, _WORD, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _SPACE, _END = ord(" "), ord("\n")
@@ -160,22 +162,50 @@ def _sets(text: Column, lines: Column, steps: np.ndarray) -> Column:
     return F.arrow_udf(sets, "array<struct<line:int,shingles:array<bigint>>>")(text, lines)
 
 
+def _chosen(text: Column, lines: Column) -> Column:
+    """A text with only the given lines and those without words."""
+
+    def choose(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, wanted in batches:
+            rows = []
+            for content, numbers in zip(texts.to_pylist(), wanted.to_pylist()):
+                own = None if content is None else content.split("\n")
+                numbers = set(numbers)
+                rows.append(own and "\n".join(line for i, line in enumerate(own) if i in numbers or not line.strip(" ")))
+            yield pa.array(rows, pa.string())
+
+    return F.arrow_udf(choose, "string")(text, lines)
+
+
 def _postings(first: DataFrame) -> DataFrame:
     """One row for each line and each of its rarest shingles that another line has among its own."""
-    postings = first.select(F.posexplode("prefix").alias("at", "shingle"), F.struct("doc", "line").alias("own"), "size")
+    postings = first.select(
+        F.posexplode("prefix").alias("at", "shingle"), F.struct("doc", "line").alias("own"), "size",
+        F.element_at("prefix", -1).alias("last"), F.size("prefix").alias("taken"),
+    )
     shared = stored(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
     return stored(postings.join(shared, "shingle", "left_semi"), "line-postings")
 
 
-def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Pairs of an earlier and a later line that share a rare shingle and may be similar."""
-    a, b = (side.select("shingle", F.struct("own", "size", "at").alias(name)) for side, name in ((earlier, "a"), (later, "b")))
+def _candidates(earlier: DataFrame, later: DataFrame, complete: bool) -> DataFrame:
+    """Pairs of an earlier and a later line that share a rare shingle and may be similar.
+
+    Shingles common to two lines stand among the rarest of both, or past the
+    rarest of the line whose last one of these is rarer.  So where both sides
+    are ``complete``, with all postings of their lines, the number of shared
+    ones bounds what the sets have in common.
+    """
+    a, b = (side.select("shingle", F.struct(*POSTING).alias(name)) for side, name in ((earlier, "a"), (later, "b")))
     sizes = F.col("a.size"), F.col("b.size")
     left = F.least(sizes[0] - F.col("a.at"), sizes[1] - F.col("b.at"))
     needed = SIMILARITY / (1 + SIMILARITY) * (sizes[0] + sizes[1]) - 1e-9
     possible = (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes) - 1e-9) & (left >= needed)
     pairs = a.join(b, "shingle").where((F.col("a.own") < F.col("b.own")) & possible)
-    return pairs.select(F.col("a.own").alias("earlier"), F.col("b.own").alias("later")).distinct()
+    past = F.when(F.col("a.last") < F.col("b.last"), sizes[0] - F.col("a.taken")).otherwise(sizes[1] - F.col("b.taken"))
+    counted = pairs.groupBy(F.col("a.own").alias("earlier"), F.col("b.own").alias("later")).agg(
+        F.count("*").alias("shared"), F.max(past).alias("past"), F.max(needed).alias("needed")
+    )
+    return counted.where(~F.lit(complete) | (F.col("shared") + F.col("past") >= F.col("needed"))).select("earlier", "later")
 
 
 def _similar(sets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -199,10 +229,10 @@ def _repeats(texts: DataFrame, first: DataFrame, steps: np.ndarray) -> DataFrame
     sets = texts.join(asked, "doc").select("doc", F.inline(_sets(F.col("text"), F.col("lines"), steps)))
     sets = stored(sets.select(F.struct("doc", "line").alias("at"), "shingles"), "line-sets")
 
-    heads = postings.groupBy("shingle").agg(F.min(F.struct("own", "size", "at")).alias("head")).select("shingle", "head.*")
-    found = stored(_similar(sets, _candidates(heads, postings)), "repeated-lines")
+    heads = postings.groupBy("shingle").agg(F.min(F.struct(*POSTING)).alias("head")).select("shingle", "head.*")
+    found = stored(_similar(sets, _candidates(heads, postings, complete=False)), "repeated-lines")
     rest = postings.join(found.select(F.struct("doc", "line").alias("own")), "own", "left_anti")
-    return found.union(_similar(sets, _candidates(postings, rest)))
+    return found.union(_similar(sets, _candidates(postings, rest, complete=True)))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", kept: str = "kept_lines") -> DataFrame:
@@ -224,20 +254,16 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     lines = texts.select("doc", F.inline(_described(F.col("text"), steps)))
     earliest = F.min(F.struct("doc", "line", "size", "prefix")).alias("first")
     first = stored(lines.groupBy("content").agg(earliest).select("first.*"), "first-lines")
-    left = first.select("doc", "line").join(_repeats(texts, first, steps), ["doc", "line"], "left_anti")
-    numbers = left.groupBy("doc").agg(F.array_sort(F.collect_list("line")).alias("_numbers"))
+    unique = first.select("doc", "line").join(_repeats(texts, first, steps), ["doc", "line"], "left_anti")
+    numbers = unique.groupBy("doc").agg(F.array_sort(F.collect_list("line")).alias("_numbers"))
 
     rows = docs.join(numbers.withColumnRenamed("doc", "_doc"), F.col(id_column) == F.col("_doc"), "left")
-    content = F.split(F.col(text), "\n", -1)
-    blank = F.filter(
-        F.transform(content, lambda line, i: F.when(F.trim(line) == "", i)), lambda i: i.isNotNull()
-    )
     numbers = F.coalesce("_numbers", F.array().cast("array<int>"))
-    chosen = F.transform(F.array_sort(F.concat(numbers, blank)), lambda i: F.get(content, i))
+    left = _chosen(F.col(text), numbers)
     had_words = F.trim(F.translate(F.col(text), "\n", " ")) != ""
     told = F.col(id_column).isNotNull()
     return rows.select(
-        *[F.when(told, F.array_join(chosen, "\n")).otherwise(F.col(c)).alias(c) if c == text else docs[c]
+        *[F.when(told, left).otherwise(F.col(c)).alias(c) if c == text else docs[c]
           for c in docs.columns if c != kept],
         F.when(told & had_words, F.size(numbers)).alias(kept),
     )
