@@ -207,6 +207,7 @@ def test_repeated_lines_of_odd_documents(spark):
     assert found.columns == [*docs.columns, "kept_lines"] and found.count() == docs.count()
     text = {r.doc_id: r.text for r in found.collect() if r.doc_id is not None}
     assert text[0] is None and text[1] == "" and text[3] == "\n\n" and text[4] == ODD_TEXTS[4] and text[5] == ""
+    assert line_dedup.drop_repeated_lines(docs.where("false")).count() == 0
 
 
 def test_archives_round_trip(spark):
