@@ -28,7 +28,7 @@ SIMILARITY = 0.8
 #: Counters for words; several words share one, which changes only the order of shingles.
 COUNTERS = 1 << 16
 #: What is known of a line at each of its rarest shingles.
-POSTING = ["own", "size", "at", "last", "taken"]
+POSTING = ["own", "size", "at"]
 #: Odd multipliers of the hashes.
 _BYTE, _WORD, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _SPACE, _END = ord(" "), ord("\n")
@@ -180,8 +180,7 @@ def _chosen(text: Column, lines: Column) -> Column:
 def _postings(first: DataFrame) -> DataFrame:
     """One row for each line and each of its rarest shingles that another line has among its own."""
     postings = first.select(
-        F.posexplode("prefix").alias("at", "shingle"), F.struct("doc", "line").alias("own"), "size",
-        F.element_at("prefix", -1).alias("last"), F.size("prefix").alias("taken"),
+        F.posexplode("prefix").alias("at", "shingle"), F.struct("doc", "line").alias("own"), "size"
     )
     shared = stored(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
     return stored(postings.join(shared, "shingle", "left_semi"), "line-postings")
@@ -190,10 +189,11 @@ def _postings(first: DataFrame) -> DataFrame:
 def _candidates(earlier: DataFrame, later: DataFrame, complete: bool) -> DataFrame:
     """Pairs of an earlier and a later line that share a rare shingle and may be similar.
 
-    Shingles common to two lines stand among the rarest of both, or past the
-    rarest of the line whose last one of these is rarer.  So where both sides
-    are ``complete``, with all postings of their lines, the number of shared
-    ones bounds what the sets have in common.
+    The first shingle that two similar lines share has enough shingles from
+    there on in both sets, so pairs meet only in places where that holds.
+    Where both sides are ``complete``, with all postings of their lines, a
+    pair has met in every such place.  Then no more is common to the sets than
+    these shingles and what stands behind the last of them.
     """
     a, b = (side.select("shingle", F.struct(*POSTING).alias(name)) for side, name in ((earlier, "a"), (later, "b")))
     sizes = F.col("a.size"), F.col("b.size")
@@ -201,11 +201,11 @@ def _candidates(earlier: DataFrame, later: DataFrame, complete: bool) -> DataFra
     needed = SIMILARITY / (1 + SIMILARITY) * (sizes[0] + sizes[1]) - 1e-9
     possible = (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes) - 1e-9) & (left >= needed)
     pairs = a.join(b, "shingle").where((F.col("a.own") < F.col("b.own")) & possible)
-    past = F.when(F.col("a.last") < F.col("b.last"), sizes[0] - F.col("a.taken")).otherwise(sizes[1] - F.col("b.taken"))
     counted = pairs.groupBy(F.col("a.own").alias("earlier"), F.col("b.own").alias("later")).agg(
-        F.count("*").alias("shared"), F.max(past).alias("past"), F.max(needed).alias("needed")
+        F.count("*").alias("shared"), F.min(left).alias("left"), F.max(needed).alias("needed")
     )
-    return counted.where(~F.lit(complete) | (F.col("shared") + F.col("past") >= F.col("needed"))).select("earlier", "later")
+    enough = F.col("shared") - 1 + F.col("left") >= F.col("needed")
+    return counted.where(~F.lit(complete) | enough).select("earlier", "later")
 
 
 def _similar(sets: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -201,6 +201,21 @@ def test_repeated_lines(spark):
     assert found == expected
 
 
+def test_similar_lines_behind_an_unlike_one(spark):
+    """Two lines are compared although an older, unlike line holds all rare shingles that they share."""
+    # Made-up words: those of "rare" stand in three lines, those of "common" and "other" in many places.
+    rare, common, other = ([f"{name}{i}" for i in range(n)] for name, n in (("rare", 8), ("common", 15), ("other", 12)))
+    texts = [
+        " ".join(rare + common[:4] + other),
+        " ".join(["first", *rare, *common]),
+        " ".join(["second", *rare, *common]),
+        "\n".join(" ".join([word] * 40) for word in common + other),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r.doc_id: r.kept_lines for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert kept == {0: 1, 1: 1, 2: 0, 3: len(common + other)}
+
+
 def test_repeated_lines_of_odd_documents(spark):
     docs = odd_docs(spark)
     found = line_dedup.drop_repeated_lines(docs)
