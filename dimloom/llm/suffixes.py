@@ -49,7 +49,13 @@ def _powers_to(n: int) -> np.ndarray:
 
 
 def _anchors_of_stretch(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First passages of the runs that share an anchor's place, and the anchors."""
+    """First passages of the runs that share an anchor, and the anchors.
+
+    No run has more passages than can share one place of an anchor.  Neighbours
+    with equal anchors in several places are cut at the second place and then
+    only by that size, so a long stretch of equal bytes gives as few runs as
+    other text, and an anchor with several places always has several runs.
+    """
     up, down = _powers_to(len(data) + 1)
     sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], dtype=np.uint64)]
     hashes = (sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1]
@@ -64,8 +70,14 @@ def _anchors_of_stretch(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     from_start = np.minimum.accumulate(blocks, axis=1).ravel()
     place = (np.minimum(to_end[:passages], from_start[width - 1:][:passages]) & _PLACE).astype(np.int64)
-    first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return first, hashes[place[first]].view(np.int64)
+    found = hashes[place].view(np.int64)
+    first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    moved = 1 + np.flatnonzero((place[1:] != place[:-1]) & (found[1:] == found[:-1]))
+    second = moved[np.unique(np.searchsorted(first, moved, "right"), return_index=True)[1]]
+    first = np.sort(np.r_[first, second])
+    since = np.arange(passages) - np.repeat(first, np.diff(np.r_[first, passages]))
+    first = np.flatnonzero(since % width == 0)
+    return first, found[first]
 
 
 def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

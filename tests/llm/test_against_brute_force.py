@@ -290,3 +290,13 @@ def test_repeated_passages(spark, monkeypatch):
         gone = {at + j for at in range(len(raw) - 199) if places[raw[at:at + 200]] > 1 for j in range(200)}
         assert rows[i].kept == bytes(b for j, b in enumerate(raw) if j not in gone)
         assert {j for s in rows[i].removed for j in range(s.start, s.stop)} == gone and rows[i].n_bytes == len(raw)
+
+
+def test_passages_of_millions_of_equal_bytes(spark):
+    for unit in (b"-", b"-="):
+        start, passages, _ = suffixes.anchors(unit * (3_000_000 // len(unit)))
+        assert len(start) < 30_000 and passages.sum() == 3_000_000 - 199
+    texts = ["begin" + "-" * 3_000_000 + "end", "-" * 200, "-" * 199]  # made up
+    frame = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
+    kept = {r.doc_id: r.kept for r in suffixes.drop_repeated_passages(frame).collect()}
+    assert kept == {0: b"beginend", 1: b"", 2: b"-" * 199}
