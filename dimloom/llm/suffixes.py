@@ -11,6 +11,10 @@ anchor meet in one task.  There a suffix array brings equal passages side by
 side.  It is built with a difference cover: the suffixes at two of three
 positions are sorted by triples, ties are settled by recursion on the names of
 the triples, the remaining suffixes follow from those, and both are merged.
+
+Some anchors stand in more text than one task should hold, such as those of a
+footer with other text around it in each document.  Their passages are dealt
+out once more, each by a digest of all its bytes, and counted by Spark.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from dimloom.llm.storage import stored
 PASSAGE = 200
 #: Bytes in the substrings that anchors are chosen from.
 GRAM = 40
-#: Bytes of text sorted in one go, if more than one anchor is among them.
+#: Bytes of text sorted in one go, about; an anchor with more is crowded.
 SORTED_BYTES = 4_000_000
 #: Passages whose anchors are found in one go.
 _STRETCH = 1 << 22
@@ -172,8 +176,9 @@ def _spans(marked: np.ndarray) -> np.ndarray:
 
 
 _RUN = "struct<start:bigint,passages:bigint,anchor:bigint>"
-_PIECE = "struct<start:bigint,anchor:bigint,name:binary,piece:binary>"
+_PIECE = "struct<start:bigint,anchor:bigint,crowded:boolean,name:binary,piece:binary>"
 _SPAN = "struct<start:bigint,stop:bigint>"
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
 def _runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -186,26 +191,32 @@ def _runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("anchor", pa.int64()), ("name", pa.binary()), ("piece", pa.binary())]))
+    kind = pa.list_(pa.struct([
+        ("start", pa.int64()), ("anchor", pa.int64()), ("crowded", pa.bool_()), ("name", pa.binary()), ("piece", pa.binary()),
+    ]))
     for texts, runs in batches:
         rows = []
         for raw, own in zip(texts.to_pylist(), runs.to_pylist()):
-            cut = [(r["start"], r["anchor"], raw[r["start"]:r["start"] + r["passages"] + PASSAGE - 1]) for r in own]
-            rows.append([{"start": s, "anchor": a, "name": hashlib.md5(p).digest(), "piece": p} for s, a, p in cut])
+            cut = [(r, raw[r["start"]:r["start"] + r["passages"] + PASSAGE - 1]) for r in own]
+            rows.append([
+                {"start": r["start"], "anchor": r["anchor"], "crowded": r["crowded"], "name": hashlib.md5(p).digest(), "piece": p}
+                for r, p in cut
+            ])
         yield pa.array(rows, kind)
 
 
+def _covered(starts: np.ndarray) -> list[dict[str, int]]:
+    """Spans that the passages at marked starts cover."""
+    return [{"start": a, "stop": b} for a, b in (_spans(starts) + [0, PASSAGE - 1]).tolist()]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Covered spans of each distinct piece; rows come sorted by anchor."""
     names, pieces, copies, size, last = [], [], [], 0, None
 
     def compared() -> pa.RecordBatch:
-        covered = []
-        for starts in repeated_starts(pieces, np.array(copies)) if pieces else ():
-            spans = _spans(starts) + [0, PASSAGE - 1]
-            covered.append([{"start": a, "stop": b} for a, b in spans.tolist()])
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        return pa.RecordBatch.from_pydict({"name": pa.array(names, pa.binary()), "covered": pa.array(covered, kind)})
+        covered = [_covered(starts) for starts in repeated_starts(pieces, np.array(copies))] if pieces else []
+        return pa.RecordBatch.from_pydict({"name": pa.array(names, pa.binary()), "covered": pa.array(covered, _SPANS)})
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -220,6 +231,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield compared()
 
 
+def _joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Covered spans from lists of the starts of repeated passages."""
+    for batch in batches:
+        rows = []
+        for starts in batch.to_pylist():
+            marked = np.zeros(max(starts) + 1, bool)
+            marked[starts] = True
+            rows.append(_covered(marked))
+        yield pa.array(rows, _SPANS)
+
+
+def _compare_crowded(distinct: DataFrame) -> DataFrame:
+    """Covered spans of distinct pieces, as ``_compare`` finds them, without a task for each anchor."""
+    passage = lambda at: F.unhex(F.md5(F.substring("piece", at + 1, F.lit(PASSAGE))))
+    last = F.octet_length("piece") - PASSAGE
+    passages = distinct.select("name", "copies", F.posexplode(F.transform(F.sequence(F.lit(0), last), passage)).alias("at", "passage"))
+    repeated = passages.groupBy("passage").agg(F.sum("copies").alias("places")).where("places > 1").select("passage")
+    starts = passages.join(repeated, "passage", "left_semi").groupBy("name").agg(F.collect_list("at").alias("starts"))
+    return starts.select("name", F.arrow_udf(_joined, f"array<{_SPAN}>")("starts").alias("covered"))
+
+
 _CUT = "struct<kept:binary,removed:array<struct<start:bigint,stop:bigint>>>"
 
 
@@ -249,19 +281,23 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("raw"))
     rows = rows.withColumn("digest", F.xxhash64("raw"))
     runs = rows.select("id", "digest", F.inline(F.arrow_udf(_runs, f"array<{_RUN}>")("raw")))
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    size = F.sum(F.col("passages") + PASSAGE)
+    again = runs.groupBy("anchor").agg(F.count("*").alias("n"), (size > SORTED_BYTES).alias("crowded")).where("n > 1").drop("n")
     wanted = (
-        runs.join(again, "anchor", "left_semi")
-        .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "passages", "anchor")).alias("runs"))
+        runs.join(again, "anchor")
+        .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "passages", "anchor", "crowded")).alias("runs"))
     )
     wanted = stored(wanted.withColumnsRenamed({"id": "own", "digest": "own_digest"}), "repeated-anchors")
     same = F.col("id").eqNullSafe(F.col("own")) & (F.col("digest") == F.col("own_digest"))
     cut = stored(rows.join(wanted, same).select("id", "digest", F.inline(F.arrow_udf(_pieces, f"array<{_PIECE}>")("raw", "runs"))), "pieces")
 
-    distinct = cut.groupBy("anchor", "name").agg(F.count("*").alias("copies"), F.first("piece").alias("piece"))
-    covered = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare, f"name binary, covered array<{_SPAN}>"
+    few, many = (
+        cut.where(F.col("crowded") == crowded).groupBy("anchor", "name")
+        .agg(F.count("*").alias("copies"), F.first("piece").alias("piece")) for crowded in (False, True)
     )
+    covered = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare, f"name binary, covered array<{_SPAN}>"
+    ).union(_compare_crowded(many))
     spans = (
         cut.select("id", "digest", "start", "name").join(covered.where(F.size("covered") > 0), "name")
         .select("id", "digest", F.explode(F.transform("covered", lambda s: F.struct(

@@ -292,6 +292,30 @@ def test_repeated_passages(spark, monkeypatch):
         assert {j for s in rows[i].removed for j in range(s.start, s.stop)} == gone and rows[i].n_bytes == len(raw)
 
 
+def test_no_task_compares_all_text_around_a_common_string(spark, monkeypatch):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    footer, notice = text(120), text(230)
+    # Made-up texts: a footer shorter than a passage in each, a longer notice in some.
+    texts = [text(300) + footer + text(300) + chr(200 + i) + notice * (i % 10 == 0) for i in range(100)]
+    compare, bound = suffixes._compare, 5000
+
+    def watched(batches):
+        batches = list(batches)
+        sizes = Counter()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sizes[row["anchor"]] += len(row["piece"])
+        assert max(sizes.values(), default=0) <= bound
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(suffixes, "_compare", watched)
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", bound)
+    frame = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
+    for row in suffixes.drop_repeated_passages(frame).collect():
+        raw = texts[row.doc_id].encode()
+        assert row.kept == (raw[:-230] if row.doc_id % 10 == 0 else raw)
+
+
 def test_passages_of_millions_of_equal_bytes(spark):
     for unit in (b"-", b"-="):
         start, passages, _ = suffixes.anchors(unit * (3_000_000 // len(unit)))
