@@ -34,10 +34,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents keep the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near-duplicate documents keep the one with the smallest id.
+
+    Every row is a document of its own, also one without an id or with that of
+    another row.  One without an id stays only if no other of its group has
+    one; of several rows that come first alike, any one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("_key", key), "keyed-documents")  # written, as row numbers may change when made again
+    groups = simhash.near_duplicates(rows, "_key")
+    first = groups.where("_key.row = component_id.row").select(F.col("_key.row").alias("_row"))
+    return rows.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,13 @@ def test_stages_keep_clean_documents(spark):
     assert texts.count() == 0
     tokens = corpus_pipeline.run(spark, folder)
     assert 0 < tokens.count() < docs.count() and tokens.where("NOT round_trip").count() == 0
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    # Made-up texts: "a" to "e" have nothing in common.
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, d), (3, e), (2, e), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, None), (b, None), (c, 1), (d, 1), (e, 2)]
