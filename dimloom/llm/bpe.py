@@ -14,6 +14,7 @@ integers: four bytes a token, readable by ``numpy.frombuffer``.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,12 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: White space beside a space: such texts are not cut at their spaces.
-_WIDE_SPACE = regex.compile(r"\p{White_Space} | \p{White_Space}|^ | $")
-#: Chunks kept by one worker before it starts a new cache.
-CACHE_CHUNKS = 800_000
+_WIDE_SPACE = re.compile(r" \s|[^\S ] ")
+_TWO_SPACES = re.compile(r"\s\s")
+#: Bytes of chunks and their tokens, about, after which a worker keeps only those of the texts at hand.
+CACHE_BYTES = 32 << 20
+#: What a chunk takes beside its characters and tokens, about.
+_CHUNK_BYTES = 180
 _NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -88,19 +92,28 @@ class Vocabulary:
             regex.compile("(" + "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")")
             if self.special else None
         )
-        self._forget()
-
-    def _forget(self) -> None:
-        """Start an empty cache.
-
-        A key without a space stands for itself after a space; a key that
-        starts with a space stands for what follows that space.
-        """
+        # A key without a space stands for itself after a space; a key that
+        # starts with a space stands for what follows that space.
         self.known = {" " + token: i for i, token in enumerate(self.special)}
+        self.held = 0
         self.ids = np.array(list(self.special.values()), dtype=np.uint32)
         self.starts = np.arange(len(self.special), dtype=np.int64)
         self.lengths = np.ones(len(self.special), dtype=np.int64)
 
+    def _keep_only(self, chunks: set[str]) -> None:
+        """Forget all other chunks, but no special token."""
+        kept = [k for k in self.known if k in chunks or k[1:] in self.special]
+        at = np.array([self.known[k] for k in kept], dtype=np.int64)
+        self.ids = self.ids[flat_ranges(self.starts[at], self.lengths[at])]
+        self.lengths = self.lengths[at]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.known = dict(zip(kept, range(len(kept))))
+        self.held = self._size(kept) + self.ids.nbytes
+
+    @staticmethod
+    def _size(chunks: list[str]) -> int:
+        return sum(map(len, chunks)) + _CHUNK_BYTES * len(chunks)
+
     def _pair_ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rank of the pair that starts at each given position, if it merges."""
         after = np.minimum(at + 1, len(symbols) - 1)
@@ -141,14 +154,25 @@ class Vocabulary:
 
     def _learn(self, new: list[str]) -> None:
         """Encode chunks and add them to the cache."""
-        cut = [self.words.findall(k[1:] if k.startswith(" ") else " " + k) for k in new]
-        ids, sizes = self.merge([w for words in cut for w in words])
-        ends = np.r_[0, np.cumsum(sizes)][np.cumsum([len(words) for words in cut])]
+        alone = [k for k in new if k[:1] == " "]
+        after_space = [k for k in new if k[:1] != " "]
+        # Chunks that follow a space are cut together, each of them starts with its space.
+        words = self.words.findall("".join([" " + k for k in after_space]))
+        starts = np.flatnonzero(np.fromiter((w[0] == " " for w in words), bool, len(words)))
+        counts = np.diff(np.r_[starts, len(words)]).tolist()
+        for key in alone:
+            own = self.words.findall(key[1:])
+            counts.append(len(own))
+            words += own
+        new = after_space + alone
+        ids, sizes = self.merge(words)
+        ends = np.r_[0, np.cumsum(sizes)][np.cumsum(counts)]
         starts = np.r_[0, ends[:-1]]
         self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new))))
         self.starts = np.r_[self.starts, len(self.ids) + starts]
         self.lengths = np.r_[self.lengths, ends - starts]
         self.ids = np.r_[self.ids, ids]
+        self.held += self._size(new) + ids.nbytes
 
     def _chunks(self, text: str) -> list[str]:
         """The cache keys whose texts make up a text."""
@@ -157,7 +181,7 @@ class Vocabulary:
                 key for part in self.specials.split(text) if part
                 for key in ([" " + part] if part in self.special else self._chunks(part))
             ]
-        if _WIDE_SPACE.search(text):
+        if text[:1] == " " or text[-1:] == " " or (_TWO_SPACES.search(text) and _WIDE_SPACE.search(text)):
             return [" " + word for word in self.words.findall(text)]
         chunks = text.split(" ")
         chunks[0] = " " + chunks[0]
@@ -170,15 +194,13 @@ class Vocabulary:
             found = self._chunks(text)
             chunks += found
             counts.append(len(found))
-        at = list(map(self.known.get, chunks))
-        if None in at:
-            new = {c for c, i in zip(chunks, at) if i is None}
-            if len(self.known) + len(new) > CACHE_CHUNKS:
-                self._forget()
-                new = set(chunks).difference(self.known)
+        distinct = set(chunks)
+        new = distinct.difference(self.known)
+        if new:
+            if self.held > CACHE_BYTES:
+                self._keep_only(distinct)
             self._learn(list(new))
-            at = list(map(self.known.__getitem__, chunks))
-        at = np.array(at, dtype=np.int64)
+        at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
         lengths = self.lengths[at]
         ids = self.ids[flat_ranges(self.starts[at], lengths)].astype("<u4")
         ends = np.r_[0, np.cumsum(lengths)][np.cumsum(counts)]

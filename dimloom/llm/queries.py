@@ -12,13 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import bpe, decontamination, html_text, line_dedup, quality, secrets, simhash, suffixes, topk, warc
+from dimloom.llm import (
+    bpe, decontamination, html_text, line_dedup, quality, ranked_search, secrets, simhash, suffixes, token_files, topk, warc,
+)
 
 #: Vocabulary file, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
 #: Every so many-th vector is a query of the nearest-vector search.
 QUERY_STEP = 50
 NEAREST = 5
+#: Documents listed for each benchmark item.
+RANKED = 20
+#: Token id after the last one of each document in token files.
+END_OF_DOCUMENT = 0
 #: Embedding components are whole multiples of one in so many.
 STEPS_PER_UNIT = 256
 
@@ -127,3 +133,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), quality.score(F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from token files."""
+    path = vocabulary_path()
+    docs = _table(spark, folder, "documents")
+    # All ids of this vocabulary fit in two bytes.
+    files = token_files.write_token_files(docs, lambda text: bpe.encode(text, path), END_OF_DOCUMENT, id_bytes=2)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    docs, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    index = ranked_search.build_index(docs)
+    found = ranked_search.search(index, items.select(F.col("item_id").alias("query_id"), "text"), RANKED)
+    return found.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
