@@ -194,6 +194,8 @@ class Vocabulary:
             found = self._chunks(text)
             chunks += found
             counts.append(len(found))
+        if not chunks:
+            return [b""] * len(texts)
         distinct = set(chunks)
         new = distinct.difference(self.known)
         if new:
@@ -224,6 +226,11 @@ def vocabulary(path: str) -> Vocabulary:
     return _loaded[path]
 
 
+def encode_texts(vocabulary_path: str, texts: list[str]) -> list[bytes]:
+    """Packed token ids of texts, outside of a column."""
+    return vocabulary(vocabulary_path).encode(texts)
+
+
 def encode(text: Column, vocabulary_path: str) -> Column:
     """Packed token ids of a text column; NULL and empty texts have no tokens.
 

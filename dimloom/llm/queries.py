@@ -8,6 +8,7 @@ text), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding) and
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +141,7 @@ def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = vocabulary_path()
     docs = _table(spark, folder, "documents")
     # All ids of this vocabulary fit in two bytes.
-    files = token_files.write_token_files(docs, lambda text: bpe.encode(text, path), END_OF_DOCUMENT, id_bytes=2)
+    files = token_files.write_token_files(docs, partial(bpe.encode_texts, path), END_OF_DOCUMENT, id_bytes=2)
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),

@@ -13,15 +13,17 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimloom.llm.batches import slices
 from dimloom.llm.storage import stored
 from dimloom.session import new_run_folder
 
@@ -29,7 +31,7 @@ MARK = b"TOKENS01"
 #: A file is closed once it has this size.
 FILE_BYTES = 64 << 20
 #: The dictionary is trained on this many documents at most, none of them longer than so many characters.
-SAMPLE_DOCUMENTS = 2000
+SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 64 << 10
 #: Token bytes that a reader hands on together, about.
@@ -124,30 +126,35 @@ class _Writer:
         return int(index["n_tokens"].sum())
 
 
+def _sample(texts: DataFrame) -> list[str]:
+    """Some short texts, spread over all ids."""
+    share = min(1.0, 4 * SAMPLE_DOCUMENTS / max(texts.count(), 1))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
+    short = texts.where(chosen & F.length("text").between(1, SAMPLE_CHARS))
+    return [r.text for r in short.select("text").limit(SAMPLE_DOCUMENTS).collect()]
+
+
 def write_token_files(
-    documents: DataFrame, encode: Callable[[Column], Column], end_id: int | None = None, id_bytes: int = 4,
+    documents: DataFrame, encode: Callable[[list[str]], list[bytes]], end_id: int | None = None, id_bytes: int = 4,
 ) -> DataFrame:
     """Write the token ids of every document, in ascending order of ``doc_id``.
 
-    ``documents`` has a whole number ``doc_id`` and ``text``; ``encode`` turns a
-    text column into packed ids, four bytes each.  ``end_id`` is appended to
-    every document.  ``id_bytes`` of 2 halves the arrays where all ids fit.  A
-    NULL or empty text has no tokens but the last; documents without an id come
-    first, repeated ids stay side by side.  Other columns are ignored.
+    ``documents`` has a whole number ``doc_id`` and ``text``; ``encode`` turns
+    texts into packed ids, four bytes each.  ``end_id`` is appended to every
+    document.  ``id_bytes`` of 2 halves the arrays where all ids fit.  A NULL or
+    empty text has no tokens but the last; documents without an id come first,
+    repeated ids stay side by side.  Other columns are ignored.
 
-    The dictionary is trained on a fixed sample of short documents, see
+    The dictionary is trained on a sample of short documents, see
     ``SAMPLE_DOCUMENTS`` and ``SAMPLE_CHARS``; every document is written whole.
     Returns one row per file: its path, its place in the order (``task``,
     ``part``), and the number of its documents and tokens.  Files that a lost
     task left behind are not listed.
     """
-    spark = documents.sparkSession
-    folder = new_run_folder(spark, "token-files")
+    folder = new_run_folder(documents.sparkSession, "token-files")
     last = b"" if end_id is None else struct.pack("<I", end_id)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    short = texts.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
-    samples = short.select(encode(F.col("text")).alias("ids")).collect()
-    dictionary = train_dictionary([_packed(bytes(r.ids) + last, id_bytes) for r in samples])
+    dictionary = train_dictionary([_packed(ids + last, id_bytes) for ids in encode(_sample(texts))])
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     with store.open_output_stream(f"{root}/{hashlib.sha256(dictionary).hexdigest()}.dictionary", compression=None) as out:
@@ -163,9 +170,11 @@ def write_token_files(
             })
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            own = [t or "" for t in batch.column("text").to_pylist()]
+            encoded = chain.from_iterable(map(encode, slices(own)))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 writer = writer or _Writer(folder, dictionary, id_bytes)
-                writer.add(doc_id, ids.as_py() + last)
+                writer.add(doc_id, ids + last)
                 if writer.size >= FILE_BYTES:
                     yield closed()
                     part, writer = part + 1, None
@@ -173,8 +182,7 @@ def write_token_files(
             yield closed()
 
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = ordered.select("doc_id", encode(F.col("text")).alias("ids"))
-    return stored(encoded.mapInArrow(write, _FILES), "token-file-list")
+    return stored(ordered.mapInArrow(write, _FILES), "token-file-list")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -202,4 +210,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     })
                 file.close()
 
-    return placed.repartition(max(1, files.count()), "path").mapInArrow(read, _TOKENS)
+    return placed.repartition(max(1, files.count())).mapInArrow(read, _TOKENS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -20,7 +22,7 @@ def test_round_trip(spark, monkeypatch, file_bytes):
     words = bpe.vocabulary(path)
     docs = [(i, TEXTS[i * 5 % 7] if i % 3 else f"text {i} of many short ones", None, "x") for i in range(400, 0, -1)]
     docs += [(None, "no id", 1, None), docs[3]]
-    files = token_files.write_token_files(spark.createDataFrame(docs, SCHEMA), lambda t: bpe.encode(t, path), 7, id_bytes=2)
+    files = token_files.write_token_files(spark.createDataFrame(docs, SCHEMA), partial(bpe.encode_texts, path), 7, id_bytes=2)
     found = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
     start = 0
     for row, (doc_id, text, *_) in zip(found, sorted(docs, key=lambda d: (d[0] is not None, d[0] or 0)), strict=True):
@@ -36,7 +38,7 @@ def test_round_trip(spark, monkeypatch, file_bytes):
 
 def test_ids_that_do_not_fit_and_no_documents(spark):
     path = vocabulary_path()
-    empty = token_files.write_token_files(spark.createDataFrame([], SCHEMA), lambda t: bpe.encode(t, path))
+    empty = token_files.write_token_files(spark.createDataFrame([], SCHEMA), partial(bpe.encode_texts, path))
     assert token_files.read_token_files(empty).count() == 0
     with pytest.raises(ValueError, match="does not fit"):
         token_files._packed(np.array([70000], "<u4").tobytes(), 2)
