@@ -37,6 +37,7 @@ from dimloom.operators.dimensions import (
 from dimloom.operators.facts import merge_facts, star_join
 from dimloom.operators.incremental import Batch, cursor_range, extract, read_mark
 from dimloom.plans.quality import load_day, marks_by_load_day
+from dimloom.sources.blocks import BlockTable
 from dimloom.sources.csv_lines import ParsedLines, parse_landed_lines
 from dimloom.sources.store import TableStore, tag_for
 
@@ -160,42 +161,43 @@ def load_star(
 
 # The fact table ---------------------------------------------------------------
 #
-# The fact is one Parquet table partitioned by blocks of consecutive date keys.
-# A batch's rows carry the date keys of its own day cursors, and a stored row
-# can only be replaced by a new row with the same four keys, so a merge touches
-# only the blocks of the batch's date keys: it reads those, replaces matched
-# rows, and overwrites just those partitions (dynamic partition overwrite).  Every other partition is left
-# as it is.  Rows carry the tag of the batch that wrote them, so a rerun of a
-# stopped batch replaces its own earlier rows instead of adding them twice.
+# The fact is kept in blocks of consecutive date keys.  A stored row can only be
+# replaced by a new row with the same four keys, so a merge reads and writes the
+# blocks of the batch's date keys and no others.  Rows without a date key are
+# never replaced: their block only grows.
 
 FACT_PARTITION = "_date_block"
 # Date keys in one block, as a power of two.
 DATE_BLOCK_BITS = 6
-BATCH_TAG = "_batch"
-FACT_STORAGE_SCHEMA = (
+NO_DATE = -1
+FACT_SCHEMA = (
     "Revenue bigint, Units_Sold bigint, RevperUnits double, dim_branch_key bigint, "
-    "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, _batch string, _date_block bigint"
+    "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint"
 )
 
 
 def date_block(date_key: Column) -> Column:
-    """The partition of a date key; rows without one have their own."""
-    return F.coalesce(F.shiftright(date_key, DATE_BLOCK_BITS), F.lit(-1).cast("bigint"))
+    """The block of a date key; rows without one have their own."""
+    return F.coalesce(F.shiftright(date_key, DATE_BLOCK_BITS), F.lit(NO_DATE).cast("bigint"))
 
 
-def _fact_folder(wh: Warehouse) -> str:
-    return f"{wh.root}/{FACT_TABLE}"
+def fact_blocks(wh: Warehouse) -> BlockTable:
+    return BlockTable(wh.tables, FACT_TABLE, FACT_SCHEMA, FACT_PARTITION)
 
 
-def read_fact(wh: Warehouse) -> DataFrame | None:
-    """Stored fact rows with their batch tags; the seed when none are written."""
-    folder = _fact_folder(wh)
-    if wh.tables.files.exists(f"{folder}/_SUCCESS"):
-        return wh.spark.read.schema(FACT_STORAGE_SCHEMA).parquet(folder)
+def blocks_of(rows: DataFrame) -> set[int]:
+    """The blocks of some rows' date keys: one number for 64 days."""
+    return {r[0] for r in rows.select(date_block(F.col("dim_date_key"))).distinct().collect()} - {NO_DATE}
+
+
+def read_fact(wh: Warehouse, excluding_tag: str | None = None, blocks: set[int] | None = None) -> DataFrame | None:
+    """Stored fact rows, of some blocks or all; the seed when none are written."""
+    table = fact_blocks(wh)
+    snapshot = table.snapshot(excluding_tag)
+    if snapshot is not None:
+        return table.read(snapshot, blocks)
     seed = wh.seeds.get(FACT_TABLE)
-    if seed is None:
-        return None
-    return wh.spark.read.parquet(seed).select(*FACT_COLUMNS, F.lit(None).cast("string").alias(BATCH_TAG))
+    return None if seed is None else wh.spark.read.parquet(seed).select(*FACT_COLUMNS)
 
 
 def fact_table(wh: Warehouse) -> DataFrame:
@@ -203,34 +205,32 @@ def fact_table(wh: Warehouse) -> DataFrame:
     fact = read_fact(wh)
     if fact is None:
         raise ValueError("the fact table has not been written")
-    return fact.select(*FACT_COLUMNS)
+    return fact
+
 
+def store_fact(wh: Warehouse, rows: DataFrame, tag: str, blocks: set[int] | None = None) -> None:
+    """Commit fact rows in place of some blocks, or of the whole table.
 
-def _write_partitions(df: DataFrame, folder: str, dynamic: bool) -> None:
-    # Rebalance on the partition column: few files per partition, and
-    # adaptive execution splits a date holding a large share of the rows.
-    blocks = df.withColumn(FACT_PARTITION, date_block(F.col("dim_date_key")))
-    writer = blocks.hint("rebalance", FACT_PARTITION).write.mode("overwrite").partitionBy(FACT_PARTITION)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder)
+    Rows without a date key are added to those stored, unless the whole table
+    is replaced.
+    """
+    table = fact_blocks(wh)
+    base = None if blocks is None else table.snapshot(tag)
+    table.write(rows.select(*FACT_COLUMNS, date_block(F.col("dim_date_key")).alias(FACT_PARTITION)), tag, base, blocks or set())
 
 
 def write_fact(wh: Warehouse, new_rows: DataFrame, tag: str, mode: str = "merge") -> None:
-    """Merge (or, with ``mode='overwrite'``, replace) the fact with new rows."""
-    folder = _fact_folder(wh)
-    columns = (*FACT_COLUMNS, BATCH_TAG)
-    tagged = new_rows.select(*FACT_COLUMNS, F.lit(tag).alias(BATCH_TAG))
-    written = wh.tables.files.exists(f"{folder}/_SUCCESS")
-    if mode == "overwrite" or not written:
-        stored = read_fact(wh) if mode == "merge" else None
-        _write_partitions(merge_facts(stored, tagged, (BATCH_TAG,)).select(*columns), folder, dynamic=False)
+    """Merge (or, with ``mode='overwrite'``, replace) the fact with new rows.
+
+    A rerun of a stopped batch starts from the fact before that batch.
+    """
+    if mode == "overwrite":
+        store_fact(wh, new_rows, tag)
+    elif fact_blocks(wh).snapshot(tag) is None:
+        store_fact(wh, merge_facts(read_fact(wh, tag), new_rows), tag)
     else:
-        touched = tagged.select(date_block(F.col("dim_date_key")).alias(FACT_PARTITION)).distinct()
-        stored = read_fact(wh).join(touched, FACT_PARTITION, "left_semi")
-        stored = stored.where(~F.col(BATCH_TAG).eqNullSafe(F.lit(tag)))
-        _write_partitions(merge_facts(stored, tagged, (BATCH_TAG,)).select(*columns), folder, dynamic=True)
-    wh.tables.register(FACT_TABLE, folder, partitioned=True)
+        touched = blocks_of(new_rows)
+        store_fact(wh, merge_facts(read_fact(wh, tag, touched), new_rows), tag, touched)
 
 
 def incremental_refresh(

@@ -14,6 +14,7 @@ the same state as the first attempt and repeats nothing.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,23 @@ class HadoopFiles:
             out.close()
 
 
+    def read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        source = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        finally:
+            source.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a small file that readers find whole or not at all."""
+        fs, p = self._fs(path)
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if not fs.rename(self._jvm.org.apache.hadoop.fs.Path(draft), p):
+            raise OSError(f"could not put {path} in place")
+
+
 @dataclass
 class TableStore:
     """Versioned tables under ``root``; ``seeds`` give initial contents.
@@ -78,7 +96,8 @@ class TableStore:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _versions(self, table: str) -> list[tuple[int, str, str]]:
+    def versions(self, table: str) -> list[tuple[int, str, str]]:
+        """Number, tag and folder of every version, committed or not, oldest first."""
         found = []
         for name in self.files.list_dirs(self.path(table)):
             m = _VERSION.match(name)
@@ -86,12 +105,17 @@ class TableStore:
                 found.append((int(m.group(1)), m.group(2), name))
         return sorted(found)
 
+    def next_version(self, table: str, tag: str) -> str:
+        """Folder name for a new version."""
+        versions = self.versions(table)
+        return f"version-{versions[-1][0] + 1 if versions else 1:08d}-{tag}"
+
     def current(self, table: str, excluding_tag: str | None = None) -> str | None:
         """Newest committed version, skipping those tagged ``excluding_tag``.
 
         Falls back to the table's seed, and to None for a table never written.
         """
-        for _, tag, name in reversed(self._versions(table)):
+        for _, tag, name in reversed(self.versions(table)):
             if tag == excluding_tag:
                 continue
             folder = self.path(table, name)
@@ -105,19 +129,16 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` as the table's next version and read it back."""
-        versions = self._versions(table)
-        number = versions[-1][0] + 1 if versions else 1
-        folder = self.path(table, f"version-{number:08d}-{tag}")
+        folder = self.path(table, self.next_version(table, tag))
         df.write.mode("errorifexists").parquet(folder)
         self.register(table, folder)
         return self.spark.read.parquet(folder)
 
-    def register(self, table: str, folder: str, partitioned: bool = False, parts: bool = False) -> None:
+    def register(self, table: str, folder: str, parts: bool = False) -> None:
         """Point the catalog table ``<register_schema>.<table>`` at ``folder``.
 
-        A partitioned table's partitions are tracked by the catalog, so they
-        are recovered from the folder after each registration.  A table kept
-        as plain part folders (``parts``) is read from every file below it.
+        A table kept as plain part folders (``parts``) is read from every file
+        below it.
         """
         if not self.register_schema:
             return
@@ -127,5 +148,3 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         options = " OPTIONS (recursiveFileLookup 'true')" if parts else ""
         self.spark.sql(f"CREATE TABLE {name} USING parquet{options} LOCATION '{location}'")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -282,3 +282,43 @@ def test_land_twice_lands_nothing_the_second_time(spark):
     from dimloom.sources.store import tag_for
 
     assert wh.tables.files.list_dirs(f"{wh.root}/bronze") == [tag_for(first.lo)]
+
+
+def _later_sales(spark, source, date_id):
+    """Made-up sales on one later day, one of them without a day."""
+    row = source.where("Branch_ID IS NOT NULL AND Date_ID IS NOT NULL").limit(3)
+    return row.withColumn("Date_ID", F.lit(date_id)).withColumn("Revenue", F.lit(77).cast("bigint"))
+
+
+def test_second_refresh_reads_only_the_blocks_of_its_days(spark):
+    source = tables.source(spark, data_folder("odd"))
+    wh = catalog.warehouse_for(spark, data_folder("odd"), "pruned")
+    wh_jobs.incremental_refresh(wh, source)
+    before = wh_jobs.fact_blocks(wh).snapshot()
+    stored = wh_jobs.fact_table(wh).count()
+    wh_jobs.incremental_refresh(wh, source.unionByName(_later_sales(spark, source, "DT99998")))
+    after = wh_jobs.fact_blocks(wh).snapshot()
+    changed = {b for b in after.blocks if after.blocks[b] != before.blocks.get(b)}
+    assert len(changed) == 1 and len(before.blocks) > 3
+    read = wh_jobs.read_fact(wh, blocks=changed).inputFiles()
+    assert read and all(f"_date_block={b}/" in path for b in changed for path in read)
+    assert wh_jobs.fact_table(wh).count() == stored + 3
+
+
+def test_stop_inside_the_fact_write_loses_nothing(spark, monkeypatch):
+    source = tables.source(spark, data_folder("odd"))
+    more = source.unionByName(_later_sales(spark, source, "DT99998"))
+    wh = catalog.warehouse_for(spark, data_folder("odd"), "stopped-inside")
+    wh_jobs.incremental_refresh(wh, source)
+    before = snapshot(wh)["fact"]
+
+    def stop(*_):
+        raise wh_jobs.StoppedRun("all files are written, but the list of blocks is not")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(wh.tables.files), "publish_text", stop)
+        with pytest.raises(wh_jobs.StoppedRun):
+            wh_jobs.incremental_refresh(wh, more)
+    assert snapshot(wh)["fact"] == before
+    wh_jobs.incremental_refresh(wh, more)
+    assert len(snapshot(wh)["fact"]) == len(before) + 3
