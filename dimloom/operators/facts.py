@@ -15,18 +15,21 @@ from dimloom.functions.sales import FACT_COLUMNS, FACT_KEYS
 from dimloom.operators.dimensions import Dimension, key_lookup
 
 
-def star_join(silver: DataFrame, dims: list[tuple[Dimension, DataFrame]]) -> DataFrame:
-    """One fact row per silver row, business keys replaced by surrogate keys.
+def with_keys(rows: DataFrame, dims: list[tuple[Dimension, DataFrame]]) -> DataFrame:
+    """Add each member's surrogate key; NULL where the member is NULL or unknown.
 
     Each lookup is one row per business key.  Adaptive execution broadcasts
     those that turn out small and splits skewed keys of the others.
     """
-    rows = silver.select(
-        *[d.business_key for d, _ in dims], "Revenue", "Units_Sold", "RevperUnits"
-    )
     for dim, loaded in dims:
         rows = rows.join(key_lookup(dim, loaded), dim.business_key, "left")
-    return rows.select(*FACT_COLUMNS)
+    return rows
+
+
+def star_join(silver: DataFrame, dims: list[tuple[Dimension, DataFrame]]) -> DataFrame:
+    """One fact row per silver row, business keys replaced by surrogate keys."""
+    rows = silver.select(*[d.business_key for d, _ in dims], "Revenue", "Units_Sold", "RevperUnits")
+    return with_keys(rows, dims).select(*FACT_COLUMNS)
 
 
 def merge_facts(stored: DataFrame | None, new_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -9,11 +9,12 @@ the stored tables, run there, and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimloom.functions.sales import silver_columns
 from dimloom.operators.dimensions import DIM_BRANCH, SALES_DIMENSIONS, change_log, load_dimension
 from dimloom.operators.incremental import extract, read_mark
-from dimloom.plans import estimates, quality, reports
+from dimloom.plans import estimates, history, quality, repairs, reports
 from dimloom.plans import warehouse as wh_jobs
 from dimloom.plans.warehouse import Warehouse
 from dimloom.session import new_run_folder
@@ -392,3 +393,61 @@ def revenue_outlier_sales(spark: SparkSession, folder: str) -> DataFrame:
 def branch_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's units per branch from a twelve-month linear trend."""
     return estimates.branch_units_forecast(tables.source(spark, folder))
+
+
+# Repairs and history ---------------------------------------------------------
+
+
+def reload_late_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the days of sales that came after the mark had passed; returns the fact."""
+    wh = warehouse_for(spark, folder, "reload_late_days")
+    repairs.reload_late_days(wh, tables.source(spark, folder))
+    return wh_jobs.fact_table(wh)
+
+
+def merge_repeated_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge members stored under several keys; returns the repointed fact."""
+    wh = warehouse_for(spark, folder, "merge_repeated_members")
+    repairs.merge_repeated_members(wh)
+    return wh_jobs.fact_table(wh)
+
+
+def _landed_star(spark: SparkSession, folder: str, name: str) -> tuple[Warehouse, DataFrame, str | None]:
+    """A star refreshed with all landed files, their lines, and the mark before."""
+    wh = warehouse_for(spark, folder, name)
+    lines, mark = tables.csv_lines(spark, folder), wh.mark()
+    wh_jobs.source_load(wh, lines)
+    wh_jobs.incremental_refresh(wh, wh_jobs.read_source(wh, tables.table_path(folder, tables.SOURCE)))
+    return wh, lines, mark
+
+
+def withdraw_retried_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landed files, then take back those that repeat another; returns the fact."""
+    wh, lines, mark = _landed_star(spark, folder, "withdraw_retried_files")
+    repairs.withdraw_retried_files(wh, lines, mark)
+    return wh_jobs.fact_table(wh)
+
+
+def refresh_after_source_load_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows that repeated files add when all landed files are loaded."""
+    return repairs.retried_facts(*_landed_star(spark, folder, "refresh_after_retry"))
+
+
+def two_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Two refreshes over parts of the batch next to one refresh over all of it."""
+    twice, once = (warehouse_for(spark, folder, f"refresh-{name}") for name in ("twice", "once"))
+    return repairs.compare_two_refreshes_with_one(twice, once, tables.source(spark, folder))
+
+
+def undo_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh in two steps and undo the second; returns each member's sales and the mark."""
+    wh, source = warehouse_for(spark, folder, "undo_refresh"), tables.source(spark, folder)
+    wh_jobs.incremental_refresh(wh, source.where(F.col("Date_ID") <= repairs.middle_day(source, wh.mark())))
+    repairs.undo_refresh(wh, wh_jobs.incremental_refresh(wh, source))
+    return repairs.sales_by_member(wh).withColumn("mark", F.lit(wh.mark()))
+
+
+def type2_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of branch and dealer names, with the sales under each name."""
+    wh = warehouse_for(spark, folder, "name_history", seeded=False)
+    return wh.tables.write("dim_name_history", history.name_history(tables.source(spark, folder)), "history")

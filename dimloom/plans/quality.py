@@ -226,9 +226,14 @@ def fact_orphan_keys(fact: DataFrame, stores: dict[str, DataFrame]) -> DataFrame
     ).select("r.*")
 
 
+def normal_name(name: F.Column) -> F.Column:
+    """A name without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""))
+
+
 def name_variant_groups(sales: DataFrame) -> DataFrame:
     """Dealer names equal after trimming white space and lower-casing."""
-    normal = F.lower(F.regexp_replace(F.col("DealerName"), r"(?U)^\s+|\s+\z", ""))
+    normal = normal_name(F.col("DealerName"))
     per_name = (
         sales.where(F.col("DealerName").isNotNull())
         .groupBy(normal.alias("normal_name"), F.col("DealerName"))

@@ -293,6 +293,8 @@ def refresh_result_frame(spark: SparkSession, result: RefreshResult) -> DataFram
 
 SOURCE_TABLE = "source_car_data"
 QUARANTINE = "quarantine"
+# Landed files whose rows no longer count: file_name, loaded_at.
+WITHDRAWN_FILES = "withdrawn_files"
 
 
 def _next_folder(wh: Warehouse, parent: str, prefix: str) -> str:
@@ -301,11 +303,25 @@ def _next_folder(wh: Warehouse, parent: str, prefix: str) -> str:
 
 
 def read_source(wh: Warehouse, seed: str | None = None) -> DataFrame:
-    """The source table: an optional seed folder plus every committed append."""
-    return read_parts(wh, SOURCE_TABLE, seed)
+    """The source table: an optional seed folder plus every committed append.
+
+    Rows of withdrawn files are left out.
+    """
+    columns = [*SOURCE_COLUMNS, "loaded_at"]
+    if wh.table(WITHDRAWN_FILES) is None:
+        return read_parts(wh, SOURCE_TABLE, seed).select(columns)
+    appended = appended_sales(wh).select(columns)
+    return appended if seed is None else wh.spark.read.parquet(seed).select(columns).unionByName(appended)
+
+
+def appended_sales(wh: Warehouse) -> DataFrame:
+    """Appended source rows with the file and line they came from, without withdrawn files."""
+    rows = read_parts(wh, SOURCE_TABLE, merge_schemas=True)
+    withdrawn = wh.table(WITHDRAWN_FILES)
+    return rows if withdrawn is None else rows.join(withdrawn, ["file_name", "loaded_at"], "left_anti")
 
 
-def read_parts(wh: Warehouse, table: str, seed: str | None = None) -> DataFrame:
+def read_parts(wh: Warehouse, table: str, seed: str | None = None, merge_schemas: bool = False) -> DataFrame:
     """A table kept as committed part folders, plus an optional seed path."""
     parent = f"{wh.root}/{table}"
     parts = [
@@ -316,15 +332,16 @@ def read_parts(wh: Warehouse, table: str, seed: str | None = None) -> DataFrame:
     paths = ([seed] if seed else []) + parts
     if not paths:
         raise ValueError(f"{table} has no data yet")
-    return wh.spark.read.parquet(*paths)
+    return wh.spark.read.option("mergeSchema", merge_schemas).parquet(*paths)
 
 
 def source_load(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse landed CSV lines; quarantine rejects, append accepted rows.
 
-    Appends are not deduplicated: a file landed twice is loaded twice.
-    Returns the accepted rows (with file name and line number) and the
-    rejected lines, both read back from storage.
+    Appends are not deduplicated: a file landed twice is loaded twice.  An
+    appended row keeps its file name and line number, so it can be traced and
+    taken back.  Returns the accepted rows and the rejected lines, both read
+    back from storage.
     """
 
     # Parse once into a staged copy; both halves are read from it.
@@ -333,11 +350,9 @@ def source_load(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = ParsedLines(wh.spark.read.parquet(staged))
     quarantine = _next_folder(wh, QUARANTINE, "load-")
     parsed.rejected.write.parquet(quarantine)
-    accepted_folder = _next_folder(wh, "accepted", "load-")
-    parsed.accepted.write.parquet(accepted_folder)
-    accepted = wh.spark.read.parquet(accepted_folder)
-    accepted.select(*SOURCE_COLUMNS, "loaded_at").write.parquet(_next_folder(wh, SOURCE_TABLE, "append-"))
-    return accepted, wh.spark.read.parquet(quarantine)
+    appended = _next_folder(wh, SOURCE_TABLE, "append-")
+    parsed.accepted.write.parquet(appended)
+    return wh.spark.read.parquet(appended), wh.spark.read.parquet(quarantine)
 
 
 # Stops, reconciliation and replays ------------------------------------------

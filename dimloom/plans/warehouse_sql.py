@@ -119,3 +119,27 @@ LEFT JOIN fact f ON f.dim_date_key = k.dim_date_key
 GROUP BY s.Date_ID, s.source_rows, s.source_revenue
 """
 )
+
+_LATE_DAYS = f"""(
+  SELECT DISTINCT Date_ID FROM source_car_data WHERE Date_ID <= {_LO} AND CAST(loaded_at AS DATE) >
+    (SELECT min(CAST(loaded_at AS DATE)) FROM source_car_data WHERE Date_ID >= {_LO}))"""
+
+RELOAD_LATE_DAYS = (
+    star_ctes(f"SELECT * FROM source_car_data WHERE Date_ID IN {_LATE_DAYS}", _STORED)
+    + f"""
+SELECT * FROM factsales_store WHERE dim_date_key IS NULL OR dim_date_key NOT IN (
+  SELECT dim_date_key FROM dim_date_store WHERE Date_ID IN {_LATE_DAYS})
+UNION ALL SELECT * FROM new_facts"""
+)
+
+# A member's smallest key stands for all of its keys.
+MERGE_REPEATED_MEMBERS = (
+    "SELECT f.Revenue, f.Units_Sold, f.RevperUnits, "
+    + ", ".join(f"coalesce(m_{n}.kept, f.{key}) AS {key}" for n, _, _, key, _ in _DIMS)
+    + " FROM factsales_store f "
+    + " ".join(
+        f"LEFT JOIN (SELECT {key}, min({key}) OVER (PARTITION BY {bk}) AS kept FROM dim_{n}_store WHERE {bk} IS NOT NULL) "
+        f"m_{n} ON m_{n}.{key} = f.{key}"
+        for n, bk, _, key, _ in _DIMS
+    )
+)
