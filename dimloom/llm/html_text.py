@@ -2,19 +2,20 @@
 
 A page becomes a tree of block elements with their own pieces of text.  Trees
 score every block from its subtree's text and link density, its depth, its
-place and share among its siblings, and the roles that its tag and attribute
-words name.  One decoding then labels the whole page: along any path from the
-root, text may start to belong to the article once and stop once, so no block
-inside a dropped one comes back.
-
-The trees are trained on pages that name their parts.  Each block is also shown
-without its name, for pages that have none, and with another block's numbers
-beside its own name, so that a name counts wherever it stands.
+place and share among its siblings, and the words in the tags, classes, ids and
+roles of the block and of those around it.  One decoding then labels the whole
+page: along any path from the root, text may start to belong to the article
+once and stop once, so no block inside a dropped one comes back.
+
+The trees are trained on sampled pages that have an article element, and on
+their words in other layouts (``page_layouts``).
 """
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 
 from dimloom.llm.batches import slices
 from dimloom.llm.boosting import Forest, boost
+from dimloom.llm.page_layouts import lay_out
 
 #: Pages that the trees are fitted on at most; they are trained on the Spark driver.
 TRAINING_PAGES = 400
+#: Pages in other layouts that they are trained on besides.
+LAYOUTS = 600
 
 #: Elements that break a line of text.
 BLOCKS = frozenset(
@@ -37,32 +41,36 @@ BLOCKS = frozenset(
 )
 #: Elements whose content is never text of the page.
 SILENT = frozenset(
-    "head title script style noscript template svg math iframe object canvas textarea select button datalist".split()
+    "head title script style noscript template svg iframe object canvas textarea select button datalist".split()
 )
 #: Silent elements in which nothing but their own end tag is markup.
 RAW = frozenset("title script style noscript iframe textarea".split())
-_RAW_END = {tag: re.compile(rf"</{tag}[^>]*>|\Z", re.I) for tag in RAW}
-#: A comment, a tag (slash, name, attributes) or a declaration.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*\"|'[^']*')*+|[^>]*+)>"
-    r"|<[!?/][^>]*>",
-    re.S,
-)
+# Every pattern below takes its text in one go, so a page is read in linear time.
+_RAW_END = {tag: re.compile(rf"</{tag}[^>]*+(?:>|\Z)", re.I) for tag in RAW}
+#: A comment, the start of a tag (slash, name) or a declaration.  What is never closed goes on to the end.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)|<[!?/][^>]*+(?:>|\Z)", re.S)
+_ATTRIBUTES = re.compile(r"[^\"'>]*+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Open elements that a new one closes.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
 }
-#: Words in tags, classes, ids and roles that name parts around an article, and the article.
-AROUND = frozenset(
-    "nav navigation navbar menu breadcrumb breadcrumbs header masthead banner footer copyright aside sidebar widget "
-    "ad ads advert advertisement sponsor sponsored promo cookie cookies consent notice alert popup modal form search "
-    "login subscribe newsletter share social related recommended comment comments reply replies discussion "
-    "pagination pager toolbar skip complementary contentinfo".split()
+#: Words in tags, classes, ids and roles, by the part of a page that they speak of.
+PART_WORDS = (
+    "article main content post entry story text body articlebody",
+    "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toolbar skip",
+    "header masthead banner",
+    "footer copyright contentinfo",
+    "aside sidebar widget complementary",
+    "ad ads advert advertisement sponsor sponsored promo",
+    "cookie cookies consent notice alert popup modal dialog subscribe newsletter",
+    "form search login signup",
+    "share social related recommended tags",
+    "comment comments discussion disqus reply replies",
 )
-WITHIN = frozenset("article main content post entry story text body-text articlebody".split())
-
+_PART = {word: 1 << i for i, words in enumerate(PART_WORDS) for word in words.split()}
+_ARTICLE_TAGS = {"article", "main"}
+_OTHER_TAGS = {"nav", "aside", "footer", "form"}
 
 #: Paragraphs, headings and lists or tables, as features.
 _KIND = (
@@ -75,26 +83,38 @@ class Page:
     """The block elements of a page in document order, and its pieces of text."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.depths, self.roles = ["#page"], [0], [0], [0]
+        self.tags, self.parents, self.depths = ["#page"], [0], [0]
+        # The parts that a block's words name, those that the blocks around it name, and its other words.
+        self.named, self.around, self.others = [0], [0], [0]
         self.pieces: list[tuple[int, str]] = []
         self.sizes, self.linked = [], []
-        self.open, self.quiet, self.links = [0], [], 0
+        self.open, self.open_tags, self.links = [0], Counter(), 0
+        # The silent element that is open, and how many of its kind are in one another.
+        self.quiet, self.quiet_depth = "", 0
         self.run: list[str] = []
         self.run_linked = 0
         self._read(html)
 
     def _read(self, html: str) -> None:
         at = 0
+        last = {quote: html.rfind(quote) for quote in "\"'"}
         while found := _MARKUP.search(html, at):
             self._text(html[at:found.start()])
             at = found.end()
-            slash, tag, attributes = found.groups()
+            slash, tag = found.groups()
             if tag:
-                tag = tag.lower()
+                start, tag = at, tag.lower()
+                # A quoted value may hold ">"; a quote that is never closed is a letter like others.
+                while (at := _ATTRIBUTES.match(html, at).end()) < len(html) and html[at] != ">":
+                    quote = html[at]
+                    at = (html.index(quote, at + 1) if at < last[quote] else at) + 1
+                attributes = html[start:at]
+                at += 1
                 if slash:
                     self._end(tag)
                 elif tag in RAW:
-                    at = _RAW_END[tag].search(html, at).end()
+                    end = _RAW_END[tag].search(html, at)
+                    at = end.end() if end else len(html)
                 else:
                     self._start(tag, attributes)
         self._text(html[at:])
@@ -109,14 +129,19 @@ class Page:
                 self.linked.append(min(self.run_linked, len(text)))
             self.run, self.run_linked = [], 0
 
+    def _close(self, at: int) -> None:
+        """Close the open element at this place and all inside it."""
+        self.open_tags.subtract(self.tags[i] for i in self.open[at:])
+        del self.open[at:]
+
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in SILENT:
-            self.quiet.append(tag)
-        elif self.quiet == ["head"] and tag in BLOCKS:
-            self.quiet.clear()
+        if self.quiet == "head" and tag in BLOCKS:
+            self.quiet = ""
         if self.quiet:
-            return
-        if tag == "a":
+            self.quiet_depth += tag == self.quiet
+        elif tag in SILENT:
+            self.quiet, self.quiet_depth = tag, 1
+        elif tag == "a":
             self.links = 1
         elif tag == "br":
             self.run.append(" ")
@@ -125,35 +150,38 @@ class Page:
             self.links = 0
             closes = CLOSES.get(tag, ())
             while self.tags[self.open[-1]] == "p" or self.tags[self.open[-1]] in closes:
-                self.open.pop()
+                self._close(-1)
             parent = self.open[-1]
-            words = {tag}
+            words = [tag]
             for value in _NAMES.findall(attributes) if attributes else ():
-                words.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
-            role = self.roles[parent]
-            if words & WITHIN and role >= 0:
-                role = 1
-            if words & AROUND and not (tag == "header" and role > 0 and not (words - {tag}) & AROUND):
-                role = -1
+                words += re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())
+            named = 0
+            for word in words:
+                named |= _PART.get(word, 0)
             self.tags.append(tag)
             self.parents.append(parent)
             self.depths.append(self.depths[parent] + 1)
-            self.roles.append(role)
+            self.named.append(named)
+            self.around.append(self.around[parent] | self.named[parent])
+            self.others.append(sum(word not in _PART for word in words[1:]))
             if tag != "hr":
                 self.open.append(len(self.tags) - 1)
+                self.open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
         if self.quiet:
-            if tag in self.quiet:
-                del self.quiet[self.quiet.index(tag):]
+            self.quiet_depth -= tag == self.quiet
+            if not self.quiet_depth:
+                self.quiet = ""
         elif tag == "a":
             self.links = 0
         elif tag in BLOCKS:
             self._end_run()
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.tags[self.open[at]] == tag:
-                    del self.open[at:]
-                    break
+            if self.open_tags[tag]:
+                at = len(self.open) - 1
+                while self.tags[self.open[at]] != tag:
+                    at -= 1
+                self._close(at)
 
     def _text(self, data: str) -> None:
         if data and not self.quiet:
@@ -162,7 +190,7 @@ class Page:
             self.run_linked += self.links * len(data)
 
     def features(self) -> np.ndarray:
-        """One row of numbers for each block; the last one is its named role."""
+        """One row of numbers for each block."""
         n = len(self.tags)
         parents, depths = np.array(self.parents), np.array(self.depths)
         at = np.array([node for node, _ in self.pieces], np.int64)
@@ -179,10 +207,13 @@ class Page:
             first[i] = seen[parents[i]]
             seen[parents[i]] += 1
         kinds = np.array([_KIND.get(tag, 0) for tag in self.tags])
+        bits = np.arange(len(PART_WORDS))
+        named, around = (np.array(masks)[:, None] >> bits & 1 for masks in (self.named, self.around))
         return np.column_stack([
             np.log1p(size), np.log1p(own), linked / np.maximum(size, 1), size / blocks, size / np.maximum(pieces, 1),
             depths, siblings, first / np.maximum(siblings, 1), size / np.maximum(size[parents], 1),
-            size / max(size[0], 1), kinds == 1, kinds == 2, kinds == 3, self.roles,
+            size / max(size[0], 1), kinds == 1, kinds == 2, kinds == 3, named, around, named[parents],
+            self.others, np.array(self.others)[parents], (linked / np.maximum(size, 1))[parents], np.log1p(size)[parents],
         ]).astype(float)
 
     def main_text(self, chance: np.ndarray) -> str:
@@ -208,20 +239,34 @@ class Page:
         return "\n".join(text for node, text in self.pieces if state[node] == 1)
 
 
+    def in_article(self) -> np.ndarray:
+        """Whether each block lies in an article element, and in no menu, form or the like within it."""
+        inside = [False]
+        for tag, parent in zip(self.tags[1:], self.parents[1:]):
+            inside.append((inside[parent] or tag in _ARTICLE_TAGS) and tag not in _OTHER_TAGS)
+        return np.array(inside)
+
+
 def fit(pages: list[str]) -> Forest:
-    """Train the trees on the blocks of pages whose parts are named."""
-    rows, labels = [np.empty((0, 14))], [np.empty(0)]
-    random = np.random.default_rng(11)
-    for html in pages:
-        found = Page(html).features()
-        named = found[(found[:, -1] != 0) & (found[:, 0] > 0)]
-        blind = named.copy()
-        blind[:, -1] = 0
-        mixed = named[random.permutation(len(named))]
-        mixed[:, -1] = named[:, -1]
-        rows += [named, blind, mixed]
-        labels += [named[:, -1] > 0] * 3
-    return boost(np.concatenate(rows), np.concatenate(labels).astype(float))
+    """Train the trees on the blocks of pages with an article element, and on other layouts of their words."""
+    rows, labels, words = [], [], []
+    for page in map(Page, pages):
+        inside = page.in_article()
+        if inside.any():
+            own = np.unique([node for node, _ in page.pieces]).astype(int)
+            rows.append(page.features()[own])
+            labels.append(inside[own])
+            words += [word for node, text in page.pieces if inside[node] for word in text.split()[:50]]
+    chosen = random.Random(11)
+    for _ in range(LAYOUTS if words else 0):
+        html, wanted = lay_out(words, chosen)
+        page = Page(html)
+        known = dict(page.pieces)
+        rows.append(page.features()[list(known)])
+        labels.append(np.array([text in wanted for text in known.values()]))
+    if not rows:
+        return boost(np.empty((0, 1)), np.empty(0))
+    return boost(np.concatenate(rows), np.concatenate(labels).astype(float), trees=40, depth=5)
 
 
 def fit_on_sample(pages: DataFrame, id_column: str = "page_id", html: str = "html", rows: int = TRAINING_PAGES) -> Forest:

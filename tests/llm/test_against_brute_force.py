@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ import xxhash
 from dimloom.llm import (
     bpe, decontamination, html_text, line_dedup, quality, queries, secrets, simhash, suffixes, topk, warc,
 )
+from dimloom.llm.page_layouts import lay_out
 from pyspark.sql import functions as F
 
 from tests.conftest import data_folder
@@ -248,11 +250,40 @@ def test_article_text(spark):
     page = """<html><body><div id="topMenu"><a href=x>Home</a></div><div class="cookie-notice">We use cookies, accept them.</div>
       <div class="post-content"><h1>A  title</h1><p>First paragraph &amp; more,<br>long enough to be read.<p>Second one<script>x("</p>")</script> goes on.</div>
       <div class="sidebar"><p>Other things that you might like to read</p></div><section class="comments"><p>I disagree, said a reader.</p></section>"""
-    rows = [(1, page), (2, None), (3, ""), (4, "<nav>Home</nav>"), (5, "<p" * 2000), (6, '<a "' * 500)]
+    article = '<nav><a href=x>Home</a></nav><article>%s<p>Some more text that is long enough to be read.</p></article>'
+    kept = {  # parts of an article whose names sound like parts around it
+        10: ('<div class="post-header"><h1>A heading</h1></div>', "A heading"),
+        11: ('<div id="share-price"><p>The share price rose by three percent on Monday.</p></div>', "The share price rose by three percent on Monday."),
+        12: ("<p>Let <math>x</math> be small</p>", "Let x be small"),
+    }
+    rows = [(1, page), (2, None), (3, ""), (4, "<nav>Home</nav>"), *((i, article % html) for i, (html, _) in kept.items())]
     found = spark.createDataFrame(rows, "page_id int, html string").select("page_id", html_text.main_text(F.col("html"), forest).alias("text"))
     text = dict(found.collect())
     assert text[1] == "A title\nFirst paragraph & more, long enough to be read.\nSecond one goes on."
     assert text[2] == text[3] == text[4] == ""
+    for i, (_, line) in kept.items():
+        assert text[i] == line + "\nSome more text that is long enough to be read."
+
+    # Pages in layouts that the trees were not trained on, and all stored pages, which mark their article.
+    rng = random.Random(5)
+    words = " ".join(text.values()).split()
+    laid_out = [lay_out(words, rng) for _ in range(200)]
+    right = 0
+    for (html, wanted), found in zip(laid_out, html_text.main_texts([html for html, _ in laid_out], forest)):
+        right += found == "\n".join(t for _, t in html_text.Page(html).pieces if t in wanted)
+    assert right >= 190
+    sources = [r.html or "" for r in pages.select("html").collect()]
+    for html, found in zip(sources, html_text.main_texts(sources, forest)):
+        stored = html_text.Page(html)
+        inside = stored.in_article()
+        assert found == "\n".join(t for node, t in stored.pieces if inside[node])
+
+
+@pytest.mark.parametrize("markup", ["<p", '<a "', "<a '>", "<!x", "<svg>", "<script></script", "<div></p>", "<!--"])
+def test_pages_of_broken_markup_are_read_in_linear_time(markup):
+    start = time.process_time()
+    html_text.Page(markup * (1_000_000 // len(markup)))
+    assert time.process_time() - start < 30
 
 
 def test_quality_on_held_out_documents(spark):
