@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.batches import slices
-from dimloom.llm.storage import stored
+from dimloom.llm.storage import free_name, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -244,21 +244,26 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     without words stay.  All columns stay, and ``kept`` is added: the number
     of lines left that have words, or NULL where there were none before.
 
-    NULL texts stay NULL.  Rows that share an id count as one document and
-    keep the same line numbers; rows without an id keep all their lines.
+    NULL texts stay NULL.  Rows that share an id are documents of their own, in
+    an order by their texts; if the texts are equal too, they count as one and
+    keep the same lines.  Rows without an id keep all their lines.
     """
+    document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text"))
     texts = docs.where(F.col(id_column).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(id_column).alias("doc"), F.col(text).alias("text")
+        document.alias("doc"), F.col(text).alias("text")
     )
     steps = _rarity(texts.select("text"))
     lines = texts.select("doc", F.inline(_described(F.col("text"), steps)))
     earliest = F.min(F.struct("doc", "line", "size", "prefix")).alias("first")
     first = stored(lines.groupBy("content").agg(earliest).select("first.*"), "first-lines")
     unique = first.select("doc", "line").join(_repeats(texts, first, steps), ["doc", "line"], "left_anti")
-    numbers = unique.groupBy("doc").agg(F.array_sort(F.collect_list("line")).alias("_numbers"))
+    name = free_name(docs, "unique_lines")
+    numbers = unique.groupBy("doc").agg(F.array_sort(F.collect_list("line")).alias("numbers")).select(
+        F.struct("doc", "numbers").alias(name)
+    )
 
-    rows = docs.join(numbers.withColumnRenamed("doc", "_doc"), F.col(id_column) == F.col("_doc"), "left")
-    numbers = F.coalesce("_numbers", F.array().cast("array<int>"))
+    rows = docs.join(numbers, document == F.col(f"{name}.doc"), "left")
+    numbers = F.coalesce(F.col(f"{name}.numbers"), F.array().cast("array<int>"))
     left = _chosen(F.col(text), numbers)
     had_words = F.trim(F.translate(F.col(text), "\n", " ")) != ""
     told = F.col(id_column).isNotNull()

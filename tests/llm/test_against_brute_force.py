@@ -227,6 +227,15 @@ def test_repeated_lines_of_odd_documents(spark):
     assert line_dedup.drop_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_repeated_lines_of_rows_that_share_an_id(spark):
+    # Made-up lines; the columns have names that the operator uses itself.
+    rows = [(0, "a line of several words", 1, 1), (1, "A line of  several words", 2, 2), (1, "another line", 3, 3), (1, "another line", 4, 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, unique_lines int, doc int")
+    found = {(r.doc, r.unique_lines): (r.text, r.kept_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    kept = ("another line", 1)
+    assert found == {(1, 1): (rows[0][1], 1), (2, 2): ("", 0), (3, 3): kept, (4, 4): kept}
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://e.org/{i}", t) for i, t in enumerate(["x" * 99, "x" * 99, "y" * 100, "y" * 100, "é" * 70000, None, "", "y" * 100])]
     pages += [(100 + i, None, os.urandom(3000).hex()) for i in range(200)]
