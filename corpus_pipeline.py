@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimloom.llm import bpe, decontamination, line_dedup, quality, simhash
 from dimloom.llm.queries import vocabulary_path
-from dimloom.llm.storage import stored
+from dimloom.llm.storage import free_name, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that nearly repeat an earlier one, and documents of which nothing is left."""
-    left = line_dedup.drop_repeated_lines(docs, kept="_kept")
-    kept = left.where(F.col("_kept").isNull() | (F.col("_kept") > 0)).drop("_kept")
+    lines = free_name(docs, "kept_lines")
+    left = line_dedup.drop_repeated_lines(docs, kept=lines)
+    kept = left.where(F.col(lines).isNull() | (F.col(lines) > 0))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -41,16 +42,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     one; of several rows that come first alike, any one stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    rows = stored(docs.withColumn("_key", key), "keyed-documents")  # written, as row numbers may change when made again
-    groups = simhash.near_duplicates(rows, "_key")
-    first = groups.where("_key.row = component_id.row").select(F.col("_key.row").alias("_row"))
-    return rows.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select(docs.columns)
+    name = free_name(docs, "row_key")
+    rows = stored(docs.withColumn(name, key), "keyed-documents")  # written, as row numbers may change when made again
+    groups = simhash.near_duplicates(rows.select(name, "text"), name)
+    first = groups.where(F.col(f"{name}.row") == F.col("component_id.row")).select(name)
+    return rows.join(first, name, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold too much of a benchmark."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_found")
-    return found.where(~decontamination.is_contaminated(F.col("_found"))).select(docs.columns)
+    name = free_name(docs, "passages")
+    found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), name)
+    return found.where(~decontamination.is_contaminated(F.col(name))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
