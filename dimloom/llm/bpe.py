@@ -95,7 +95,7 @@ class Vocabulary:
         # A key without a space stands for itself after a space; a key that
         # starts with a space stands for what follows that space.
         self.known = {" " + token: i for i, token in enumerate(self.special)}
-        self.held = 0
+        self.held, self.cache_bytes = 0, CACHE_BYTES
         self.ids = np.array(list(self.special.values()), dtype=np.uint32)
         self.starts = np.arange(len(self.special), dtype=np.int64)
         self.lengths = np.ones(len(self.special), dtype=np.int64)
@@ -199,7 +199,7 @@ class Vocabulary:
         distinct = set(chunks)
         new = distinct.difference(self.known)
         if new:
-            if self.held > CACHE_BYTES:
+            if self.held > self.cache_bytes:
                 self._keep_only(distinct)
             self._learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
@@ -226,9 +226,11 @@ def vocabulary(path: str) -> Vocabulary:
     return _loaded[path]
 
 
-def encode_texts(vocabulary_path: str, texts: list[str]) -> list[bytes]:
-    """Packed token ids of texts, outside of a column."""
-    return vocabulary(vocabulary_path).encode(texts)
+def encode_texts(vocabulary_path: str, texts: list[str], cache_bytes: int = CACHE_BYTES) -> list[bytes]:
+    """Packed token ids of texts, outside of a column; a larger cache saves time in long jobs."""
+    words = vocabulary(vocabulary_path)
+    words.cache_bytes = cache_bytes
+    return words.encode(texts)
 
 
 def encode(text: Column, vocabulary_path: str) -> Column:
@@ -240,10 +242,9 @@ def encode(text: Column, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = vocabulary(vocabulary_path)
         for batch in batches:
             texts = batch.to_pylist()
-            yield pa.array([ids for part in slices(texts) for ids in words.encode(part)], pa.binary())
+            yield pa.array([ids for part in slices(texts) for ids in encode_texts(vocabulary_path, part)], pa.binary())
 
     return packed_ids(F.coalesce(text, F.lit("")))
 

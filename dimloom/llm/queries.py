@@ -140,8 +140,9 @@ def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum, as read back from token files."""
     path = vocabulary_path()
     docs = _table(spark, folder, "documents")
+    encode = partial(bpe.encode_texts, path, cache_bytes=160 << 20)
     # All ids of this vocabulary fit in two bytes.
-    files = token_files.write_token_files(docs, partial(bpe.encode_texts, path), END_OF_DOCUMENT, id_bytes=2)
+    files = token_files.write_token_files(docs, encode, END_OF_DOCUMENT, id_bytes=2)
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
