@@ -110,6 +110,10 @@ class Vocabulary:
         self.known = dict(zip(kept, range(len(kept))))
         self.held = self._size(kept) + self.ids.nbytes
 
+    def forget(self) -> None:
+        """Empty the cache."""
+        self._keep_only(set())
+
     @staticmethod
     def _size(chunks: list[str]) -> int:
         return sum(map(len, chunks)) + _CHUNK_BYTES * len(chunks)
@@ -245,6 +249,8 @@ def encode(text: Column, vocabulary_path: str) -> Column:
         for batch in batches:
             texts = batch.to_pylist()
             yield pa.array([ids for part in slices(texts) for ids in encode_texts(vocabulary_path, part)], pa.binary())
+        # The worker may decode next, or do other work, beside one that encodes.
+        vocabulary(vocabulary_path).forget()
 
     return packed_ids(F.coalesce(text, F.lit("")))
 
