@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimloom.functions.sales import silver_columns
 from dimloom.operators.dimensions import DIM_BRANCH, SALES_DIMENSIONS, change_log, load_dimension
 from dimloom.operators.incremental import extract, read_mark
-from dimloom.plans import estimates, history, quality, repairs, reports
+from dimloom.plans import cleanup, estimates, history, quality, repairs, reports
 from dimloom.plans import warehouse as wh_jobs
 from dimloom.plans.warehouse import Warehouse
 from dimloom.session import new_run_folder
@@ -447,6 +447,14 @@ def undo_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.sales_by_member(wh).withColumn("mark", F.lit(wh.mark()))
 
 
+def warehouse_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star in two refreshes, then remove the files that these leave behind."""
+    wh, source = warehouse_for(spark, folder, "cleanup"), tables.source(spark, folder)
+    wh_jobs.incremental_refresh(wh, source.where(F.col("Date_ID") <= repairs.middle_day(source, wh.mark())))
+    wh_jobs.incremental_refresh(wh, source)
+    return cleanup.remove_leftovers(wh)
+
+
 def type2_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write the history of branch and dealer names, with the sales under each name."""
     wh = warehouse_for(spark, folder, "name_history", seeded=False)

@@ -37,13 +37,6 @@ from dimloom.sources.csv_lines import file_retries
 from dimloom.sources.store import tag_for
 
 
-def _staged(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
-    """Write rows beside the tables once, as several later steps read them."""
-    folder = f"{wh.root}/repair_staging/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(folder)
-    return wh.spark.read.parquet(folder)
-
-
 def _dimensions(wh: Warehouse) -> list:
     return [(dim, wh.table(dim.table)) for dim in SALES_DIMENSIONS]
 
@@ -74,13 +67,13 @@ def reload_late_days(wh: Warehouse, source: DataFrame) -> None:
     checkpoint_root(wh.spark)
     days = found.checkpoint()
     # A cursor has five digits, so there are 100,000 days at most.
-    sales = _staged(wh, silver_columns(source.join(F.broadcast(days), "Date_ID", "left_semi")), "late-sales")
+    sales = wh.staged(silver_columns(source.join(F.broadcast(days), "Date_ID", "left_semi")), "late-sales")
     tag = f"late-{uuid.uuid4().hex[:12]}"
     for dim, stored in _dimensions(wh):
         fresh = load_dimension(dim, stored, sales).inserted
         if stored is None or not fresh.isEmpty():
             wh.tables.write(dim.table, fresh if stored is None else stored.select(*dim.columns).unionByName(fresh), tag)
-    rows = _staged(wh, star_join(sales, _dimensions(wh)), "late-facts")
+    rows = wh.staged(star_join(sales, _dimensions(wh)), "late-facts")
     keys = wh.table(DIM_DATE.table).join(F.broadcast(days), "Date_ID", "left_semi").select("dim_date_key")
     blocks = blocks_of(keys)
     stored = read_fact(wh, blocks=blocks)
@@ -100,7 +93,7 @@ def merge_repeated_members(wh: Warehouse) -> None:
     for dim, stored in _dimensions(wh):
         kept = key_lookup(dim, stored).withColumnRenamed(dim.key, "_kept")
         gone = stored.join(kept, dim.business_key).where(F.col(dim.key) != F.col("_kept")).select(dim.key, "_kept")
-        gone = _staged(wh, gone, f"{dim.table}-merged")
+        gone = wh.staged(gone, f"{dim.table}-merged")
         if not gone.isEmpty():
             moved.append((dim, gone))
     if not moved:
@@ -134,14 +127,14 @@ def withdraw_retried_files(wh: Warehouse, lines: DataFrame, mark: str | None) ->
     one row, so equal sales of other files stay.  Withdrawn files are recorded,
     and stay out of the source table.
     """
-    sales = _staged(wh, retried_sales(wh, lines), "retried-sales")
+    sales = wh.staged(retried_sales(wh, lines), "retried-sales")
     if sales.isEmpty():
         return
     known = wh.table(WITHDRAWN_FILES)
     # The same for a second try after a stop, which then starts from the fact before the first.
     tag = f"withdrawal-{0 if known is None else known.count()}"
     loaded = sales.where("Date_ID IS NOT NULL") if mark is None else sales.where(F.col("Date_ID") > mark)
-    rows = _staged(wh, star_join(silver_columns(loaded), _dimensions(wh)), "retried-facts")
+    rows = wh.staged(star_join(silver_columns(loaded), _dimensions(wh)), "retried-facts")
     blocks = blocks_of(rows)
     if blocks:
         store_fact(wh, read_fact(wh, tag, blocks).exceptAll(rows), tag, blocks)
@@ -170,10 +163,14 @@ def undo_refresh(wh: Warehouse, refresh: RefreshResult) -> None:
 
     Overwritten names come back, and so do replaced fact rows.  A refresh that
     found nothing new changed nothing, and is left alone.  The source stays, so
-    the next refresh loads the batch again.
+    the next refresh loads the batch again.  A clean-up removes what an undo
+    needs; ValueError then.
     """
     if not refresh.changed:
         return
+    marks = wh.tables.versions(MARK_TABLE)
+    if marks[0][0] > 1 and all(tag == tag_for(refresh.lo) for _, tag, _ in marks):
+        raise ValueError("the tables from before this refresh were cleaned up, so it cannot be undone")
     undone, tag = tag_for(refresh.lo), f"undo-{uuid.uuid4().hex[:12]}"
     # The mark goes first: with it the batch counts as not loaded, so a stop here is mended by a new refresh.
     for table in (MARK_TABLE, *[dim.table for dim in SALES_DIMENSIONS]):

@@ -18,6 +18,7 @@ old batch bounds and the rerun cuts the same batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -70,6 +71,17 @@ class Warehouse:
     def silver_folder(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def staging_folder(self) -> str:
+        return f"{self.root}/staging"
+
+    def staged(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows beside the tables once, as several later steps of a job read them."""
+        folder = f"{self.staging_folder}/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder)
+        self.tables.made.add(folder)
+        return self.spark.read.parquet(folder)
+
     def mark(self) -> str | None:
         return read_mark(self.tables.read(MARK_TABLE))
 
@@ -152,9 +164,7 @@ def load_star(
     loaded = load_dimensions(wh, silver, tag, on_write, keep_stored=keep_members)
     # The batch's fact rows are staged once: the upsert needs both their key
     # set and the rows themselves, and the four lookups should run once.
-    staged = f"{wh.root}/fact_staging/{tag}"
-    star_join(silver, [(d, loaded[d.table][1]) for d in SALES_DIMENSIONS]).write.mode("overwrite").parquet(staged)
-    new_rows = wh.spark.read.parquet(staged)
+    new_rows = wh.staged(star_join(silver, [(d, loaded[d.table][1]) for d in SALES_DIMENSIONS]), f"facts-{tag}")
     write_fact(wh, new_rows, tag, fact_mode)
     _notify(on_write, FACT_TABLE)
 
@@ -345,9 +355,7 @@ def source_load(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
 
     # Parse once into a staged copy; both halves are read from it.
-    staged = _next_folder(wh, "parsed", "load-")
-    parse_landed_lines(lines).checked.write.parquet(staged)
-    parsed = ParsedLines(wh.spark.read.parquet(staged))
+    parsed = ParsedLines(wh.staged(parse_landed_lines(lines).checked, "parsed"))
     quarantine = _next_folder(wh, QUARANTINE, "load-")
     parsed.rejected.write.parquet(quarantine)
     appended = _next_folder(wh, SOURCE_TABLE, "append-")

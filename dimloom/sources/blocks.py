@@ -81,8 +81,29 @@ class BlockTable:
         """Make an earlier content the newest again, without copying rows."""
         return self._commit(self.store.next_version(self.name, tag), snapshot.blocks)
 
+    def unused(self, pending_tag: str) -> list[str]:
+        """Lists and folders that neither readers nor a rerun of the batch ``pending_tag`` would take.
+
+        A list comes before the folders that it names, so that removing them in
+        this order never leaves a list without its rows.
+        """
+        needed = [s for s in (self.snapshot(), self.snapshot(pending_tag)) if s is not None]
+        lists = {s.version for s in needed}
+        blocks = {folder for s in needed for folders in s.blocks.values() for folder in folders}
+        found = []
+        for _, _, version in self.store.versions(self.name):
+            inside = [f"{version}/{name}" for name in self.store.files.list_dirs(f"{self.folder}/{version}")]
+            if version not in lists:
+                found.append(f"{version}/{LIST_FILE}")
+            if version in lists or blocks.intersection(inside):
+                found += [folder for folder in inside if folder not in blocks]
+            else:
+                found.append(version)
+        return [f"{self.folder}/{name}" for name in found]
+
     def _commit(self, version: str, blocks: dict[int, list[str]]) -> Snapshot:
         self.store.files.publish_text(f"{self.folder}/{version}/{LIST_FILE}", json.dumps(blocks, sort_keys=True))
+        self.store.made.add(f"{self.folder}/{version}")
         snapshot = Snapshot(version, blocks)
         self._register(snapshot)
         return snapshot

@@ -67,6 +67,18 @@ class HadoopFiles:
         finally:
             source.close()
 
+    def remove(self, path: str) -> int:
+        """Delete a file, or a folder with all it holds; returns the number of files."""
+        files = self.count(path)
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+        return files
+
+    def count(self, path: str) -> int:
+        """Files at or below a path."""
+        fs, p = self._fs(path)
+        return int(fs.getContentSummary(p).getFileCount()) if fs.exists(p) else 0
+
     def publish_text(self, path: str, text: str) -> None:
         """Write a small file that readers find whole or not at all."""
         fs, p = self._fs(path)
@@ -88,6 +100,8 @@ class TableStore:
     root: str
     seeds: dict[str, str] = field(default_factory=dict)
     register_schema: str | None = None
+    #: Folders that this store wrote itself; no others are ever removed.
+    made: set[str] = field(default_factory=set, init=False)
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -131,9 +145,15 @@ class TableStore:
         """Write ``df`` as the table's next version and read it back."""
         folder = self.path(table, self.next_version(table, tag))
         df.write.mode("errorifexists").parquet(folder)
+        self.made.add(folder)
         self.register(table, folder)
         return self.spark.read.parquet(folder)
 
+    def unused(self, table: str, pending_tag: str) -> list[str]:
+        """Versions that neither readers nor a rerun of the batch ``pending_tag`` would take."""
+        needed = {self.current(table), self.current(table, excluding_tag=pending_tag)}
+        return [f for f in (self.path(table, name) for _, _, name in self.versions(table)) if f not in needed]
+
     def register(self, table: str, folder: str, parts: bool = False) -> None:
         """Point the catalog table ``<register_schema>.<table>`` at ``folder``.
 
