@@ -32,8 +32,10 @@ from dimloom.llm.storage import stored
 PASSAGE = 200
 #: Bytes in the substrings that anchors are chosen from.
 GRAM = 40
-#: Bytes of text sorted in one go, about; an anchor with more is crowded.
+#: Bytes of text that one anchor may have in a task; an anchor with more is crowded.
 SORTED_BYTES = 4_000_000
+#: Anchors are sorted together up to about so many bytes of text.  Sorting takes over 100 bytes for each.
+TOGETHER_BYTES = 500_000
 #: Passages whose anchors are found in one go.
 _STRETCH = 1 << 22
 _PLACE = np.uint64((1 << 23) - 1)
@@ -220,7 +222,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in batch.to_pylist():
-            if size >= SORTED_BYTES and row["anchor"] != last:
+            if size >= TOGETHER_BYTES and row["anchor"] != last:
                 yield compared()
                 names, pieces, copies, size = [], [], [], 0
             last = row["anchor"]
