@@ -88,12 +88,16 @@ def _variants(fingerprints: DataFrame, name: str, radius: int) -> DataFrame:
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct values of column ``fingerprint`` within the distance."""
+    """Pairs (a, b), a < b, of distinct values of column ``fingerprint`` within the distance.
+
+    Variants take many times the room of the table that they are made from, by
+    whose size Spark would choose to broadcast them; so the join is to sort them.
+    """
     inner = max_distance // 2
     outer = _variants(fingerprints, "a", inner - inner // 2)
     own = _variants(fingerprints, "b", inner // 2)
     near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    met = outer.join(own, ["half", "variant"]).where(near)
+    met = outer.join(own.hint("merge"), ["half", "variant"]).where(near)
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 
 from dimloom.llm import (
-    bpe, decontamination, html_text, line_dedup, quality, queries, secrets, simhash, suffixes, topk, warc,
+    bpe, decontamination, html_text, line_dedup, quality, queries, secrets, simhash, storage, suffixes, topk, warc,
 )
 from dimloom.llm.page_layouts import lay_out
 from pyspark.sql import functions as F
@@ -151,6 +151,13 @@ def test_close_fingerprints(spark, distance):
     assert set(found) == expected and len(found) == len(expected)
 
 
+def test_fingerprint_variants_are_not_broadcast(spark, capsys):
+    prints = storage.stored(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    simhash.close_pairs(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def _known_secrets(text):
     kinds = {
         "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
