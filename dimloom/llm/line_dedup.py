@@ -261,6 +261,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     numbers = unique.groupBy("doc").agg(F.array_sort(F.collect_list("line")).alias("numbers")).select(
         F.struct("doc", "numbers").alias(name)
     )
+    numbers = stored(numbers, "kept-lines")  # so that the files of the search are gone when texts are joined
 
     rows = docs.join(numbers, document == F.col(f"{name}.doc"), "left")
     numbers = F.coalesce(F.col(f"{name}.numbers"), F.array().cast("array<int>"))

@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame
 
 from dimloom.session import new_run_folder
 
+#: Whether Spark removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to a fresh shared folder and read it back.
 
     Later steps then start from files that every executor can reach, so a lost
-    executor costs its running tasks and not the steps before them.
+    executor costs its running tasks and not the steps before them.  The step's
+    shuffle files go as soon as it is written, as nothing reads them again.
     """
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, name: str) -> str:
