@@ -57,10 +57,19 @@ def source_quality_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(sales: DataFrame) -> DataFrame:
+    """Sales dealt out so that equal ones meet, before anything is counted.
+
+    Nearly every sale differs from all others.  Grouping them where they are
+    read would hold a whole file range in memory and save nothing.
+    """
+    return sales.repartition(*SOURCE_COLUMNS)
+
+
 def duplicate_source_rows(sales: DataFrame) -> DataFrame:
     """Groups of rows equal in every column, with their size."""
     return (
-        sales.groupBy(*SOURCE_ALL)
+        _dealt(sales).groupBy(*SOURCE_ALL)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
