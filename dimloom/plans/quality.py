@@ -77,7 +77,7 @@ def duplicate_source_rows(sales: DataFrame) -> DataFrame:
 
 def source_dedup(sales: DataFrame) -> DataFrame:
     """One row per sale (all columns but loaded_at), keeping its first load."""
-    return sales.groupBy(*SOURCE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
+    return _dealt(sales).groupBy(*SOURCE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
 
 
 def member_name_conflicts(sales: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dimloom.sources import tables
 from tests.conftest import data_folder
 
 
-@pytest.mark.parametrize("search", [quality.duplicate_source_rows])
+@pytest.mark.parametrize("search", [quality.duplicate_source_rows, quality.source_dedup])
 def test_sales_are_dealt_out_before_they_are_grouped(spark, capsys, search):
     search(tables.source(spark, data_folder("sf0.001"))).explain()
     plan = capsys.readouterr().out
