@@ -57,9 +57,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as token ids, with whether they decode to the same text."""
+    """The documents as token ids, with whether they decode to the same text.
+
+    Ids are written before they are decoded: in one step each task would keep
+    two Python workers, both with the vocabulary.
+    """
     path = vocabulary_path()
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col("text"), path))
+    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), path).alias("token_ids"))
+    encoded = stored(encoded, "encoded-documents")
     return encoded.select(
         "doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (bpe.decode(F.col("token_ids"), path) == F.coalesce("text", F.lit(""))).alias("round_trip"),

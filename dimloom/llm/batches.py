@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-#: Characters of text worked on in one go.
-SLICE_CHARS = 2_000_000
+#: Characters of text worked on in one go; arrays over them take up to some fifty bytes for each.
+SLICE_CHARS = 500_000
 
 
 def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:

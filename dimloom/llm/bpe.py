@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -200,13 +201,14 @@ class Vocabulary:
             counts.append(len(found))
         if not chunks:
             return [b""] * len(texts)
-        distinct = set(chunks)
-        new = distinct.difference(self.known)
-        if new:
+        at = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        unknown = np.flatnonzero(at < 0).tolist()
+        if unknown:
             if self.held > self.cache_bytes:
-                self._keep_only(distinct)
-            self._learn(list(new))
-        at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+                self._keep_only(set(chunks))
+                unknown = range(len(chunks))  # what is kept has a new place
+            self._learn(list({chunks[i] for i in unknown}.difference(self.known)))
+            at[unknown] = [self.known[chunks[i]] for i in unknown]
         lengths = self.lengths[at]
         ids = self.ids[flat_ranges(self.starts[at], lengths)].astype("<u4")
         ends = np.r_[0, np.cumsum(lengths)][np.cumsum(counts)]

@@ -34,3 +34,12 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, None), (b, None), (c, 1), (d, 1), (e, 2)]
+
+
+def test_ids_are_stored_before_they_are_decoded(spark, capsys):
+    docs = spark.createDataFrame([(1, "en", "web", "some words"), (2, "en", "web", None)],
+                                 "doc_id bigint, lang string, source string, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.n_tokens > 0, r.round_trip) for r in tokens.collect()) == [(1, True, True), (2, False, True)]
