@@ -166,26 +166,36 @@ def late_row_alerts(source: DataFrame, wh: Warehouse, checkpoint: str, trigger:
 
     The mark before a row is the greatest cursor among rows with a smaller
     ``loaded_at``: earlier increments (a stored running mark) and, within
-    the increment, earlier arrival times (a running maximum over the
-    increment's distinct arrival times, range-partitioned so no single task
-    orders them all).
+    the increment, earlier arrival times.  The mark only rises when a cursor
+    arrives for the first time, so a small table tells it for every row: per
+    hour of arrival, the mark before that hour and the first arrivals that
+    raise it.  Rows look their hour up where they are and are never moved.
     """
+    hour = F.date_trunc("hour", "loaded_at")
 
     def batch(df: DataFrame, epoch: int) -> None:
         tag = _epoch_tag(epoch)
         previous = wh.tables.read("alert_mark", excluding_tag=tag)
         before = None if previous is None else previous.agg(F.max("last_load")).first()[0]
-        times = df.groupBy("loaded_at").agg(F.max("Date_ID").alias("_t_max"))
-        marks = running_max_before(times, "loaded_at", "_t_max", "_earlier").select(
-            "loaded_at", F.greatest(F.lit(before).cast("string"), F.col("_earlier")).alias("mark_before")
+        rows = df.where(F.col("Date_ID").isNotNull())
+        first = rows.groupBy(hour.alias("_hour"), "Date_ID").agg(F.min("loaded_at").alias("at"))
+        hours = first.groupBy("_hour").agg(
+            F.max("Date_ID").alias("_top"), F.collect_list(F.struct("at", F.col("Date_ID").alias("cursor"))).alias("_first")
         )
+        hours = running_max_before(hours, "_hour", "_top", "_earlier")
+        mark = F.greatest(F.lit(before).cast("string"), F.col("_earlier"))
+        marks = hours.select(
+            "_hour", mark.alias("_mark"), F.filter("_first", lambda f: mark.isNull() | (f["cursor"] > mark)).alias("_raised")
+        )
+        raised = F.filter("_raised", lambda f: f["at"] < F.col("loaded_at"))
         alerts = (
-            df.join(marks, "loaded_at")
-            .where(F.col("Date_ID").isNotNull() & F.col("mark_before").isNotNull() & (F.col("Date_ID") <= F.col("mark_before")))
+            rows.join(F.broadcast(marks), hour == F.col("_hour"))
+            .withColumn("mark_before", F.greatest("_mark", F.array_max(F.transform(raised, lambda f: f["cursor"]))))
+            .where(F.col("Date_ID") <= F.col("mark_before"))
             .select(*SOURCE_ALL, "mark_before")
         )
         alerts.write.mode("overwrite").parquet(_part(wh, "alerts", epoch))
-        top = df.agg(F.max("Date_ID")).first()[0]
+        top = hours.agg(F.max("_top")).first()[0]
         marks_seen = [m for m in (before, top) if m is not None]
         if marks_seen:
             wh.tables.write("alert_mark", wh.spark.createDataFrame([(max(marks_seen),)], MARK_SCHEMA), tag)

@@ -7,6 +7,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimloom.plans.warehouse import Warehouse, read_parts, read_source
 from dimloom.session import new_run_folder
@@ -66,6 +67,22 @@ def test_late_row_alerts_do_not_depend_on_files(spark, files):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_late_rows_are_found_without_moving_sales(spark):
+    """Alerts keep the order of the landed file, also where Spark may not broadcast by itself."""
+    root = new_run_folder(spark, "late-rows-order")
+    source = _source_rows(spark)
+    source.coalesce(1).orderBy(F.desc("loaded_at")).coalesce(1).write.parquet(f"{root}/landing")
+    wh = Warehouse(spark, f"{root}/wh")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stream = spark.readStream.schema(source.schema).parquet(f"{root}/landing")
+        jobs.late_row_alerts(stream, wh, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    found = [r["loaded_at"] for r in read_parts(wh, "alerts").collect()]
+    assert len(found) > 1 and found == sorted(found, reverse=True)
+
+
 def test_streamed_files_reach_the_source_table_once(spark):
     root = new_run_folder(spark, "csv-append")
     wh = Warehouse(spark, f"{root}/wh")
