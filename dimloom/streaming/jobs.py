@@ -43,11 +43,14 @@ def csv_to_source(lines: DataFrame, wh: Warehouse, checkpoint: str, trigger: dic
     gives; lines that arrive without their header are quarantined.  Accepted
     rows are appended to the source table, and kept with their file name and
     line number.  An increment that runs again replaces its own rows.
+
+    An increment of few files would keep few cores busy, so its lines are dealt
+    out before they are parsed.
     """
 
     def batch(df: DataFrame, epoch: int) -> None:
         staged = _part(wh, "parsed", epoch)
-        parse_landed_lines(df).checked.write.mode("overwrite").parquet(staged)
+        parse_landed_lines(df.repartition("file_name", "line_no")).checked.write.mode("overwrite").parquet(staged)
         parsed = ParsedLines(wh.spark.read.parquet(staged))
         parsed.rejected.write.mode("overwrite").parquet(_part(wh, "quarantine", epoch))
         parsed.accepted.write.mode("overwrite").parquet(_part(wh, "accepted", epoch))

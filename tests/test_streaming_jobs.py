@@ -104,6 +104,24 @@ def test_streamed_files_reach_the_source_table_once(spark):
     assert sorted(r["Revenue"] for r in read_source(wh).collect()) == [0, 1]
 
 
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark):
+    root = new_run_folder(spark, "csv-one-file")
+    wh = Warehouse(spark, f"{root}/wh")
+    schema = "file_name string, landed_at timestamp_ntz, line_no int, line string"
+    texts = [STANDARD_HEADER] + [f"B1,D1,Ax-M1,{i},2,DT00001,1,1,2021,North,Lee,Ax" for i in range(40)]
+    lines = [("a.csv", dt.datetime(2024, 1, 2), i + 1, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{root}/landing")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stream = spark.readStream.schema(schema).parquet(f"{root}/landing")
+        jobs.csv_to_source(stream, wh, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parsed = read_parts(wh, "parsed")
+    assert sorted(r["Revenue"] for r in parsed.collect()) == list(range(40))
+    assert parsed.select(F.input_file_name()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
 def test_days_close_alike_in_every_process_zone(spark, monkeypatch, zone):
     monkeypatch.setenv("TZ", zone)
