@@ -40,11 +40,17 @@ def merge_facts(stored: DataFrame | None, new_rows: DataFrame, extra: tuple[str,
     columns = [*FACT_COLUMNS, *extra]
     if stored is None:
         return new_rows.select(*columns)
-    matched = new_rows.where(
+    # Only rows of the same day can match, and a batch mostly brings new days.
+    # So days are compared first; rows of other days are neither moved nor sorted.
+    day = FACT_KEYS[3]
+    new_days, stored_days = (F.broadcast(rows.select(day).distinct()) for rows in (new_rows, stored))
+    matched = new_rows.join(stored_days, day, "left_semi").where(
         F.col(FACT_KEYS[0]).isNotNull()
         & F.col(FACT_KEYS[1]).isNotNull()
         & F.col(FACT_KEYS[2]).isNotNull()
         & F.col(FACT_KEYS[3]).isNotNull()
     ).select(*FACT_KEYS).distinct()
-    kept = stored.join(matched, FACT_KEYS, "left_anti")
+    other_days = stored.join(new_days, day, "left_anti").select(*columns)
+    same_days = stored.join(new_days, day, "left_semi").join(matched, FACT_KEYS, "left_anti").select(*columns)
+    kept = other_days.unionByName(same_days)
     return kept.select(*columns).unionByName(new_rows.select(*columns))

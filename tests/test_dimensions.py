@@ -122,3 +122,16 @@ def test_extract_bounds(spark, lo, data, expected_hi, expected_rows):
     assert batch.hi == expected_hi
     assert batch.rows.count() == expected_rows
     assert batch.empty == (expected_rows == 0)
+
+
+def test_merge_leaves_rows_of_other_days_in_place(spark):
+    """Stored rows of days that the batch lacks are not sorted, also where Spark may not broadcast by itself."""
+    stored = [(i, 1, 1.0, 50 - i, 1, 1, 1 if i % 5 else None) for i in range(50)] + [(50, 1, 1.0, 1, 1, 1, 2), (51, 1, 1.0, 2, 1, 1, 2)]
+    new = [(60, 1, 1.0, 1, 1, 1, 2), (61, 1, 1.0, 1, 1, 1, None)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_facts(spark.createDataFrame(stored, FACT).coalesce(1), spark.createDataFrame(new, FACT).coalesce(1))
+        revenues = [r["Revenue"] for r in merged.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert revenues == [*range(50), 51, 60, 61]
